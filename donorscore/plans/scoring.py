@@ -80,13 +80,9 @@ FROM ids LEFT JOIN bm ON ids.account_id = bm.account_id LEFT JOIN al ON ids.acco
 """
 
 
-def _sources(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return read_sources(spark, source_dir, names)
-
-
 def contact_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five contact signals per account: board, alumni, survey, business owner, volunteer."""
-    sources = _sources(spark, source_dir, ("contacts", "affiliations", "memberships", "programs", "form_submissions"))
+    sources = read_sources(spark, source_dir, ("contacts", "affiliations", "memberships", "programs", "form_submissions"))
     rows = signals.signal_table(sources, CFG, signals.CONTACT_SIGNALS)
     return _zero_filled(rows, signals.CONTACT_SIGNALS)
 
