@@ -10,9 +10,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
-# Settings the scoring jobs are tuned for; a cluster's own values take precedence when present.
+# Settings the scoring jobs are tuned for; values passed to ``build_session`` take precedence.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -38,15 +39,27 @@ def work_dir(spark: SparkSession) -> str:
     set and the session is local, a new scratch folder is made and registered as the checkpoint
     folder; on a cluster the setting is required, since a machine-local folder is not shared.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
     local = tempfile.mkdtemp(prefix="donorscore-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+    if context is None:
+        return local
+    context.setCheckpointDir(local)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (a remote client)."""
+    try:
+        return spark.sparkContext
+    except (AttributeError, PySparkNotImplementedError):
+        return None
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
