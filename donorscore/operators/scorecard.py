@@ -63,20 +63,24 @@ def spine_signals(sources: Mapping[str, DataFrame], cfg: ScoreConfig = DEFAULT_C
     return joined.select("account_id", *[F.col(c).cast("int").alias(c) for c in SIGNAL_COMPONENTS])
 
 
-def scores(sources: Mapping[str, DataFrame], cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``(account_id, score)``: the sum of the configured components for each eligible account.
+def scores(
+    sources: Mapping[str, DataFrame], cfg: ScoreConfig = DEFAULT_CONFIG, carry: Iterable[str] = ()
+) -> DataFrame:
+    """``(account_id, score, *carry)``: the sum of the configured components per eligible account.
 
     Account-row components are summed before the shuffle; signals are summed after the join.
+    ``carry`` names account columns to keep beside the score (for reports that group by them).
     """
+    carry = list(carry)
     summed = list(cfg.summed_components)
     account_cols = [c for c in summed if c in ACCOUNT_COMPONENTS]
     signal_cols = [c for c in summed if c in SIGNAL_COMPONENTS]
     points = account_point_columns(cfg)
     spine = sources["accounts"].where(is_eligible_account(cfg)).select(
-        "account_id", row_sum([points[c] for c in account_cols]).alias("account_subtotal")
+        "account_id", row_sum([points[c] for c in account_cols]).alias("account_subtotal"), *carry
     )
     if not signal_cols:
-        return spine.select("account_id", F.col("account_subtotal").cast("int").alias("score"))
+        return spine.select("account_id", F.col("account_subtotal").cast("int").alias("score"), *carry)
     joined = join_signals(spine, signal_table(sources, cfg, signal_cols))
     total = F.col("account_subtotal") + row_sum([F.col(c) for c in signal_cols])
-    return joined.select("account_id", total.cast("int").alias("score"))
+    return joined.select("account_id", total.cast("int").alias("score"), *carry)
