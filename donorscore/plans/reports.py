@@ -1,7 +1,8 @@
 """Reports for the people who use the scores.
 
 ``score_distribution`` shows how many eligible households sit at each score, so a change of
-weights can be judged against live data before it is adopted. ``top_prospects`` lists, per
+weights can be judged against live data before it is adopted; ``component_distribution`` does
+the same for each of the fifteen components. ``top_prospects`` lists, per
 billing state, the highest-scoring households: the call list for gift officers of that region.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscore.config import DEFAULT_CONFIG
+from donorscore.config import ALL_COMPONENTS, DEFAULT_CONFIG
 from donorscore.operators import reports, scorecard
 from donorscore.plans import scoring
 from donorscore.sources.tables import read_sources
@@ -47,3 +48,18 @@ def top_prospects(spark: SparkSession, source_dir: str, per_state: int = PROSPEC
     scored = scorecard.scores(read_sources(spark, source_dir), CFG, carry=["billing_state_code"])
     top = reports.top_k_per_group(scored, "billing_state_code", [F.col("score").desc()], "account_id", per_state)
     return top.select("billing_state_code", F.col("rank").cast("int").alias("rank"), "account_id", "score")
+
+
+COMPONENT_DISTRIBUTION_SQL = f"""
+WITH c AS ({scoring.SCORE_COMPONENTS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS component, {name} AS points, CAST(count(*) AS BIGINT) AS accounts FROM c GROUP BY {name}"
+    for name in ALL_COMPONENTS
+)
+
+
+def component_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``(component, points, accounts)``: eligible households at each value of each component."""
+    components = scorecard.score_components(read_sources(spark, source_dir), CFG, ALL_COMPONENTS)
+    long = components.unpivot("account_id", list(ALL_COMPONENTS), "component", "points")
+    return long.groupBy("component", "points").agg(F.count(F.lit(1)).alias("accounts"))
