@@ -46,6 +46,9 @@ def left_lookup(
     never-NULL column of ``left``, NULL-key rows are keyed by it for the shuffle instead of all
     landing in one partition; the extra ``IS NOT NULL`` test keeps them from matching anything.
     """
+    clashes = set(columns.values()) & set(left.columns)
+    if clashes:
+        raise ValueError(f"lookup columns already on the left side: {sorted(clashes)}")
     lookups = right.select(
         F.col(right_key).alias(_RIGHT_KEY),
         *[F.col(src).alias(dst) for src, dst in columns.items()],

@@ -10,6 +10,7 @@ declared columns come back in declared order, so later steps never depend on fil
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,6 +59,11 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_sources(
     spark: SparkSession, source_dir: str, names: Iterable[str] | None = None
 ) -> dict[str, DataFrame]:
-    """Read several sources (all seven by default); every schema is checked before returning."""
+    """Read several sources (all seven by default); every schema is checked before returning.
+
+    The reads list files and inspect footers on the driver, so they run side by side.
+    """
     names = list(names) if names is not None else list(schemas.SOURCES)
-    return {name: read_source(spark, source_dir, name) for name in names}
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        frames = list(pool.map(lambda name: read_source(spark, source_dir, name), names))
+    return dict(zip(names, frames))

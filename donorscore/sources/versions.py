@@ -28,7 +28,7 @@ def new_version(root: str) -> tuple[str, str]:
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
     """Mark ``version`` as complete; it becomes the output readers see."""
-    marker = spark.createDataFrame([(version,)], "version string").coalesce(1)
+    marker = spark.range(1).select(F.lit(version).alias("version"))
     marker.write.mode("errorifexists").text(f"{root.rstrip('/')}/{_MARKERS}/{version}")
 
 

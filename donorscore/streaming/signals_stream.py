@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,17 @@ def stream_glob(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, source_name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a source's files in arrival order with the declared schema (checked up front)."""
-    conform(spark.read.parquet(path), source_name)
+    """Stream a source's files in arrival order with the declared schema.
+
+    Files already present are checked against the declared schema up front; an empty landing
+    folder is fine, since the stream reads with the declared schema.
+    """
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    if existing is not None:
+        conform(existing, source_name)
     reader = spark.readStream.schema(schemas.SOURCES[source_name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
