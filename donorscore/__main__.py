@@ -17,6 +17,8 @@ from dataclasses import fields, replace
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
 from donorscore.config import DEFAULT_CONFIG, ScoreConfig
 from donorscore.operators import scorecard
 from donorscore.session import build_session
@@ -80,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     cfg = load_config(args.config)
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session()
     if args.command == "score":
         if args.all_components:
@@ -96,7 +99,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream-survey-points":
         contacts = read_source(spark, args.contacts, "contacts")
         run_survey_points_stream(spark, args.landing, contacts, args.state, cfg, args.max_files_per_trigger)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":
