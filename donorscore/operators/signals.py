@@ -4,7 +4,7 @@ Instead of one extract, one dedup and one spine join per signal, the signals are
 ``(account_id, <one nullable column per signal>)`` and reduced by a single group-by on the
 account:
 
-* gift signals come from one pass over opportunities (each row tested for all three gift kinds);
+* gift signals come from one pass over opportunities, keeping only gifts of the three kinds;
 * board, volunteer and survey rows are keyed by contact, pre-reduced per contact, and joined to
   the contacts once to find their account; alumni and business-owner flags come from the same
   contacts rows.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorscore.config import DEFAULT_CONFIG, ScoreConfig
+from donorscore.functions.text import in_texts
 from donorscore.operators import segments
 from donorscore.operators.joins import bounded_broadcast
 from donorscore.operators.rules import answer_points
@@ -46,21 +47,33 @@ def _points_when(cond: Column, points: int) -> Column:
 
 
 def gift_signal_rows(opportunities: DataFrame, cfg: ScoreConfig, wanted: Iterable[str]) -> DataFrame:
-    """One row per qualifying gift with a known account: NULL or points per gift signal."""
+    """One row per gift of a wanted type with a known account: NULL or points per gift signal.
+
+    The scan keeps only gifts of the wanted types (one normalized ``IN`` test per row); the
+    per-signal tests then run in one projection, where the normalized gift type is computed once.
+    A planned gift that is not open passes with all signals NULL; ``signal_table`` drops accounts
+    left without any signal after grouping, where the rows are few.
+    """
     tests = {
-        "planned_gift_points": (segments.is_open_planned_gift(cfg), cfg.planned_gift_points),
-        "stock_gift_points": (segments.is_stock_gift(cfg), cfg.stock_gift_points),
-        "daf_points": (segments.is_daf_gift(cfg), cfg.daf_points),
+        "planned_gift_points": (segments.is_open_planned_gift(cfg), cfg.planned_gift_points, cfg.planned_gift_type),
+        "stock_gift_points": (segments.is_stock_gift(cfg), cfg.stock_gift_points, cfg.stock_gift_type),
+        "daf_points": (segments.is_daf_gift(cfg), cfg.daf_points, cfg.daf_gift_type),
     }
     wanted = [name for name in GIFT_SIGNALS if name in set(wanted)]
-    cols = {name: _points_when(tests[name][0], tests[name][1]) for name in wanted}
-    any_hit = None
-    for name in wanted:
-        any_hit = tests[name][0] if any_hit is None else (any_hit | tests[name][0])
-    return (
-        opportunities.where(F.col("account_id").isNotNull() & any_hit)
-        .select("account_id", *[col.alias(name) for name, col in cols.items()])
+    types = [tests[name][2] for name in wanted]
+    kept = opportunities.where(
+        F.col("account_id").isNotNull() & in_texts(F.col("gift_type"), types, ignore_case=cfg.ignore_case)
     )
+    return kept.select("account_id", *[_points_when(tests[n][0], tests[n][1]).alias(n) for n in wanted])
+
+
+def any_signal(names: Iterable[str]) -> Column:
+    """True when at least one of the named signal columns is set."""
+    out = None
+    for name in names:
+        test = F.col(name).isNotNull()
+        out = test if out is None else (out | test)
+    return out
 
 
 def _contact_events(sources: Mapping[str, DataFrame], cfg: ScoreConfig, wanted: set[str]) -> DataFrame:
@@ -113,10 +126,7 @@ def contact_signal_rows(sources: Mapping[str, DataFrame], cfg: ScoreConfig, want
     if wanted & set(_EVENT_SIGNALS):
         people = people.join(_contact_events(sources, cfg, wanted), "contact_id", "left")
     value_cols = [c for c in people.columns if c not in ("contact_id", "account_id")]
-    any_signal = None
-    for c in value_cols:
-        any_signal = F.col(c).isNotNull() if any_signal is None else (any_signal | F.col(c).isNotNull())
-    return people.where(any_signal).drop("contact_id")
+    return people.where(any_signal(value_cols)).drop("contact_id")
 
 
 def signal_table(
@@ -141,7 +151,9 @@ def signal_table(
             reducers.append(F.min(_SURVEY_PICK).alias(_SURVEY_PICK))
         else:
             reducers.append(F.max(name).alias(name))
-    reduced = union.groupBy("account_id").agg(*reducers)
+    reduced = union.groupBy("account_id").agg(*reducers).where(
+        any_signal(_SURVEY_PICK if name == "survey_points" else name for name in wanted)
+    )
     return reduced.select(
         "account_id",
         *[

@@ -90,7 +90,8 @@ def _read_updates(spark: SparkSession, state_dir: str, schema: str) -> DataFrame
 def gift_signal_updates(opportunities: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """Streaming per-account gift signals (NULL where not earned)."""
     rows = signals.gift_signal_rows(opportunities, cfg, signals.GIFT_SIGNALS)
-    return rows.groupBy("account_id").agg(*[F.max(c).alias(c) for c in signals.GIFT_SIGNALS])
+    reduced = rows.groupBy("account_id").agg(*[F.max(c).alias(c) for c in signals.GIFT_SIGNALS])
+    return reduced.where(signals.any_signal(signals.GIFT_SIGNALS))
 
 
 def current_gift_signals(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -98,6 +99,7 @@ def current_gift_signals(spark: SparkSession, state_dir: str) -> DataFrame:
     schema = "account_id string, " + ", ".join(f"{c} int" for c in signals.GIFT_SIGNALS) + ", batch_id long"
     updates = _read_updates(spark, state_dir, schema)
     reduced = updates.groupBy("account_id").agg(*[F.max(c).alias(c) for c in signals.GIFT_SIGNALS])
+    reduced = reduced.where(signals.any_signal(signals.GIFT_SIGNALS))
     return reduced.select("account_id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in signals.GIFT_SIGNALS])
 
 
