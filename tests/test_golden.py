@@ -211,3 +211,20 @@ def test_orphan_rows_add_nothing(spark, golden):
     before = sorted(scorecard.scores(golden, CFG).collect())
     after = sorted(scorecard.scores(trimmed, CFG).collect())
     assert before == after
+
+
+def test_exact_text_switch(spark):
+    """With ``ignore_case`` off, extract tests compare text exactly."""
+    src = sources(
+        spark,
+        accounts=[
+            household("X1"),
+            {"account_id": "X2", "account_type": "household", "billing_country_code": "us"},
+            {"account_id": "X3", "account_type": "Household ", "billing_country_code": "CA"},
+        ],
+        opportunities=[gift("O1", "X1", "stock gift"), gift("O2", "X1", "Donor Advised Fund")],
+    )
+    loose = {r.account_id: r.score for r in scorecard.scores(src, CFG).collect()}
+    strict = {r.account_id: r.score for r in scorecard.scores(src, replace(CFG, ignore_case=False)).collect()}
+    assert loose == {"X1": 17, "X2": 0, "X3": 0}
+    assert strict == {"X1": 10}
