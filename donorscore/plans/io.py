@@ -35,8 +35,11 @@ EXTRACT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def source_sql_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the nine SQL extracts (each also registered as a view) and count their rows."""
-    return extract_row_counts(run_extracts(spark, read_sources(spark, source_dir), CFG))
+    """Run the nine SQL extracts and count their rows; each result is also the view ``extract_<name>``.
+
+    The prefix keeps common names such as ``accounts`` free for the caller's own views.
+    """
+    return extract_row_counts(run_extracts(spark, read_sources(spark, source_dir), CFG, view_prefix="extract_"))
 
 
 def sink_csv(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep per-account signals current as source files arrive."""
