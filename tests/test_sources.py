@@ -124,6 +124,9 @@ def test_jdbc_read_is_parallel_and_exact(spark):
     assert got.rdd.getNumPartitions() == 4
     assert got.schema.simpleString() == accounts.schema.simpleString()
     assert got.exceptAll(accounts).count() == 0 and accounts.exceptAll(got).count() == 0
+    given = read_jdbc_table(spark, url, "ACCOUNTS", "accounts", key="account_id", known_split_points=["00100020", "0010003"])
+    assert given.rdd.getNumPartitions() == 3
+    assert given.exceptAll(accounts).count() == 0 and accounts.exceptAll(given).count() == 0
 
 
 def test_sql_extracts_are_available_by_name(spark, sf0001):
