@@ -1,4 +1,4 @@
-"""Account-row rules against a plain-Python statement of the same rules, on generated rows.
+"""Account rules and text helpers against plain-Python statements of them, on generated rows.
 
 The generated text values mix case, trailing and leading spaces, empty strings and NULLs; the
 counts include NULL, zero, negatives and large values.
@@ -11,8 +11,10 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from donorscore.config import DEFAULT_CONFIG as CFG
+from donorscore.functions import text
 from donorscore.operators import rules, segments
 from sample_sources import frame
 
@@ -99,3 +101,29 @@ def test_account_rules_match_the_written_rules(spark, rows):
         have = got[row["account_id"]]
         assert {k: have[k] for k in want} == want, row
         assert bool(have["eligible"]) == expected_eligible(row), row
+
+
+WORDS = st.text(alphabet="aAbBsSé É", max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), WORDS), min_size=1, max_size=30), targets=st.lists(WORDS, min_size=1, max_size=3))
+def test_text_helpers_match_python(spark, values, targets):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = df.select(
+        "i",
+        text.equals_text(F.col("v"), targets[0]).alias("eq"),
+        text.in_texts(F.col("v"), targets).alias("isin"),
+        text.contains_flag(F.col("v"), targets[0]).alias("has"),
+    ).orderBy("i").collect()
+
+    def key(s):
+        return s.rstrip(" ").lower()
+
+    for row, value in zip(got, values):
+        if value is None:
+            assert row.eq is None and row.isin is None and row.has is False
+            continue
+        assert row.eq == (key(value) == key(targets[0])), (value, targets)
+        assert row.isin == (key(value) in {key(t) for t in targets}), (value, targets)
+        assert row.has == (targets[0].lower() in value.lower()), (value, targets)
