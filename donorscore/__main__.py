@@ -1,7 +1,7 @@
 """Command line for ``spark-submit`` (or ``python -m donorscore``).
 
     score     score every eligible account (optionally from a fresh snapshot) and publish the CSV
-    snapshot  copy the seven sources into a new published snapshot
+    snapshot  copy the seven sources (from Parquet or a database) into a new published snapshot
     stream-gift-signals / stream-survey-points
               bring a streamed signal up to date with every file that has arrived
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 from dataclasses import fields, replace
 from datetime import date
 from decimal import Decimal
@@ -23,6 +24,7 @@ from donorscore.config import DEFAULT_CONFIG, ScoreConfig
 from donorscore.operators import scorecard
 from donorscore.session import build_session
 from donorscore.sources.export import write_score_export
+from donorscore.sources.jdbc import read_jdbc_sources
 from donorscore.sources.snapshot import read_snapshot, write_snapshot
 from donorscore.sources.tables import read_source, read_sources
 from donorscore.streaming.signals_stream import run_gift_signals_stream, run_survey_points_stream
@@ -50,20 +52,41 @@ def load_config(path: str | None) -> ScoreConfig:
     return replace(DEFAULT_CONFIG, **values)
 
 
+def _source_args(parser: argparse.ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--sources", help="folder holding <table>.parquet for the seven sources")
+    where.add_argument("--jdbc-url", help="database holding the seven sources as tables")
+    parser.add_argument("--jdbc-user", help="database user")
+    parser.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
+    parser.add_argument("--jdbc-partitions", type=int, default=8, help="parallel connections per table")
+
+
+def _read(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """The seven sources from the folder or the database named on the command line."""
+    if args.sources:
+        return read_sources(spark, args.sources)
+    props = {}
+    if args.jdbc_user:
+        props["user"] = args.jdbc_user
+    if args.jdbc_password_env:
+        props["password"] = os.environ[args.jdbc_password_env]
+    return read_jdbc_sources(spark, args.jdbc_url, num_partitions=args.jdbc_partitions, properties=props)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="donorscore", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--config", help="JSON file of ScoreConfig overrides")
     sub = parser.add_subparsers(dest="command", required=True)
 
     score = sub.add_parser("score", help="score eligible accounts and publish the CSV export")
-    score.add_argument("--sources", required=True, help="folder holding <table>.parquet for the seven sources")
+    _source_args(score)
     score.add_argument("--out", required=True, help="export folder; each run publishes a new version")
     score.add_argument("--snapshot-root", help="copy the sources here first and score from that snapshot")
     score.add_argument("--all-components", action="store_true", help="add survey, business-owner and volunteer points")
     score.add_argument("--single-file", action="store_true", help="write the export as one CSV file")
 
     snap = sub.add_parser("snapshot", help="copy the seven sources into a new published snapshot")
-    snap.add_argument("--sources", required=True)
+    _source_args(snap)
     snap.add_argument("--out", required=True)
 
     gifts = sub.add_parser("stream-gift-signals", help="update gift signals from arrived opportunity files")
@@ -88,12 +111,12 @@ def main(argv: list[str] | None = None) -> None:
         if args.all_components:
             cfg = cfg.with_all_components()
         if args.snapshot_root:
-            sources = read_snapshot(spark, write_snapshot(read_sources(spark, args.sources), args.snapshot_root))
+            sources = read_snapshot(spark, write_snapshot(_read(spark, args), args.snapshot_root))
         else:
-            sources = read_sources(spark, args.sources)
+            sources = _read(spark, args)
         print(write_score_export(scorecard.scores(sources, cfg), args.out, cfg, single_file=args.single_file))
     elif args.command == "snapshot":
-        print(write_snapshot(read_sources(spark, args.sources), args.out))
+        print(write_snapshot(_read(spark, args), args.out))
     elif args.command == "stream-gift-signals":
         run_gift_signals_stream(spark, args.landing, args.state, cfg, args.max_files_per_trigger)
     elif args.command == "stream-survey-points":

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from donorscore import schemas
+from donorscore.__main__ import main
 from donorscore.config import DEFAULT_CONFIG
 from donorscore.sources import versions
 from donorscore.sources.export import read_latest_export, write_score_export
@@ -135,3 +136,18 @@ def test_sql_extracts_are_available_by_name(spark, sf0001):
     counts = {r.extract_name: r.row_count for r in extract_row_counts(extracts).collect()}
     for name in EXTRACT_NAMES:
         assert spark.table(f"named_{name}").count() == counts[name]
+
+
+def test_snapshot_from_a_database_equals_the_sources(spark, sf0001, tmp_path):
+    src = read_sources(spark, sf0001)
+    # An embedded in-memory database inside this JVM: no server and no port.
+    url = f"jdbc:derby:memory:crm_{uuid.uuid4().hex[:8]};create=true"
+    for name, df in src.items():
+        key = schemas.SOURCES[name].fields[0].name
+        df.write.option("createTableColumnTypes", f"{key} VARCHAR(64)").jdbc(url, name)
+    out = tmp_path / "snap"
+    main(["snapshot", "--jdbc-url", url, "--jdbc-partitions", "3", "--out", str(out)])
+    back = read_snapshot(spark, latest_snapshot(spark, str(out)))
+    for name, df in src.items():
+        assert back[name].schema.simpleString() == df.schema.simpleString(), name
+        assert back[name].exceptAll(df).count() == 0 and df.exceptAll(back[name]).count() == 0, name
