@@ -2,6 +2,7 @@
 
     score     score every eligible account (optionally from a fresh snapshot) and publish the CSV
     snapshot  copy the seven sources (from Parquet or a database) into a new published snapshot
+    report    write a review report (score or component distribution, top prospects) as CSV
     stream-gift-signals / stream-survey-points
               bring a streamed signal up to date with every file that has arrived
 
@@ -23,13 +24,22 @@ from pyspark.sql import SparkSession
 from donorscore.config import DEFAULT_CONFIG, ScoreConfig
 from donorscore.operators import scorecard
 from donorscore.session import build_session
-from donorscore.sources.export import write_score_export
+from donorscore.plans import reports
+from donorscore.sources.export import write_csv_version, write_score_export
 from donorscore.sources.jdbc import read_jdbc_sources
 from donorscore.sources.snapshot import read_snapshot, write_snapshot
 from donorscore.sources.tables import read_source, read_sources
 from donorscore.streaming.signals_stream import run_gift_signals_stream, run_survey_points_stream
 
 
+# Review reports the command line can write; each is small (one row per value or per prospect).
+REPORTS = {
+    "score-distribution": reports.score_distribution,
+    "component-distribution": reports.component_distribution,
+    "top-prospects": reports.top_prospects,
+}
+
+
 def load_config(path: str | None) -> ScoreConfig:
     """``ScoreConfig`` with the fields named in a JSON file replaced."""
     if not path:
@@ -84,6 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--snapshot-root", help="copy the sources here first and score from that snapshot")
     score.add_argument("--all-components", action="store_true", help="add survey, business-owner and volunteer points")
     score.add_argument("--single-file", action="store_true", help="write the export as one CSV file")
+    score.add_argument("--explain", action="store_true", help="print the physical plan before running it")
+
+    report = sub.add_parser("report", help="write a review report as a new published CSV version")
+    report.add_argument("name", choices=sorted(REPORTS))
+    report.add_argument("--sources", required=True, help="folder holding <table>.parquet for the seven sources")
+    report.add_argument("--out", required=True)
 
     snap = sub.add_parser("snapshot", help="copy the seven sources into a new published snapshot")
     _source_args(snap)
@@ -114,7 +130,12 @@ def main(argv: list[str] | None = None) -> None:
             sources = read_snapshot(spark, write_snapshot(_read(spark, args), args.snapshot_root))
         else:
             sources = _read(spark, args)
-        print(write_score_export(scorecard.scores(sources, cfg), args.out, cfg, single_file=args.single_file))
+        result = scorecard.scores(sources, cfg)
+        if args.explain:
+            result.explain("formatted")
+        print(write_score_export(result, args.out, cfg, single_file=args.single_file))
+    elif args.command == "report":
+        print(write_csv_version(REPORTS[args.name](spark, args.sources), args.out, single_file=True))
     elif args.command == "snapshot":
         print(write_snapshot(_read(spark, args), args.out))
     elif args.command == "stream-gift-signals":

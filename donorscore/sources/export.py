@@ -16,21 +16,25 @@ from donorscore.config import DEFAULT_CONFIG, ScoreConfig
 from donorscore.sources import versions
 
 
+def write_csv_version(rows: DataFrame, out_root: str, *, single_file: bool = False) -> str:
+    """Write ``rows`` with a header as a new published CSV version under ``out_root``; returns its folder."""
+    version, path = versions.new_version(out_root)
+    if single_file:
+        rows = rows.coalesce(1)
+    rows.write.mode("errorifexists").option("header", True).csv(path)
+    versions.publish(rows.sparkSession, out_root, version)
+    return path
+
+
 def write_score_export(
     scores: DataFrame, out_root: str, cfg: ScoreConfig = DEFAULT_CONFIG, *, single_file: bool = False
 ) -> str:
     """Write ``(account_id, score)`` rows as a new published CSV version; returns its folder."""
-    spark = scores.sparkSession
-    version, path = versions.new_version(out_root)
     rows = scores.select(
         F.col("account_id").alias(cfg.export_id_heading),
         F.col("score").cast("int").alias(cfg.export_score_heading),
     )
-    if single_file:
-        rows = rows.coalesce(1)
-    rows.write.mode("errorifexists").option("header", True).csv(path)
-    versions.publish(spark, out_root, version)
-    return path
+    return write_csv_version(rows, out_root, single_file=single_file)
 
 
 def read_score_export(spark: SparkSession, path: str, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:

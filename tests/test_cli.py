@@ -65,3 +65,10 @@ def test_broadcast_only_below_the_bound(spark):
         assert ("strategy=broadcast" in analyzed) == hinted, analyzed
         joined = big.join(side, big.k == side.id, "left")
         assert joined.where("v IS NOT NULL").count() == 10
+
+
+def test_report_command_writes_a_csv(spark, sf0001, tmp_path):
+    out = tmp_path / "report"
+    main(["report", "top-prospects", "--sources", sf0001, "--out", str(out)])
+    lines = next(out.glob("v-*/part-*.csv")).read_text(encoding="utf-8").splitlines()
+    assert lines[0] == "billing_state_code,rank,account_id,score" and len(lines) > 1
