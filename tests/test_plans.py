@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from donorscore.config import DEFAULT_CONFIG, SIGNAL_COMPONENTS
-from donorscore.operators import scorecard
+from donorscore.config import DEFAULT_CONFIG
+from donorscore.operators import scorecard, segments
 from donorscore.operators.joins import left_lookup
 from donorscore.sources.tables import read_sources
 
@@ -54,10 +54,10 @@ def test_account_scan_reads_only_rule_columns(src):
 
 
 def test_signals_reduced_by_one_grouping(src):
-    """All signals are reduced by one account-keyed aggregate before the spine join."""
+    """All eight signals meet in one account-keyed aggregation (a partial and a final step)."""
     plan = _plan(scorecard.spine_signals(src, DEFAULT_CONFIG))
-    assert plan.count("Union") >= 1
-    assert len(SIGNAL_COMPONENTS) == 8
+    assert len(re.findall(r"Aggregate\(keys?=\[account_id#", plan)) == 2, plan
+    assert len(re.findall(r"Aggregate\(keys?=\[contact_id#", plan)) == 2, plan
 
 
 def test_left_lookup_null_keys_match_nothing(spark):
@@ -66,3 +66,20 @@ def test_left_lookup_null_keys_match_nothing(spark):
     right = spark.createDataFrame([("k1", "one"), ("\u0000r1", "trap")], "k string, v string")
     out = left_lookup(left, right, "k", "k", {"v": "v"}, spread_by="rid")
     assert sorted((r.rid, r.v) for r in out.collect()) == [("r1", None), ("r2", "one"), ("r3", None), ("r4", None)]
+
+
+def test_default_score_aggregates_by_hash(src):
+    """Without the survey signal every reduction is a hash aggregate, never a sort."""
+    plan = _plan(scorecard.scores(src, DEFAULT_CONFIG))
+    assert "HashAggregate" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_programs_broadcast_after_the_size_check(spark, src):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(segments.membership_programs(src["memberships"], src["programs"], DEFAULT_CONFIG))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
