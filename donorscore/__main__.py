@@ -23,9 +23,11 @@ from pyspark.sql import SparkSession
 
 from donorscore.config import DEFAULT_CONFIG, ScoreConfig
 from donorscore.operators import scorecard
+from donorscore.operators.reports import score_changes
 from donorscore.plans import reports
 from donorscore.session import build_session
-from donorscore.sources.export import write_csv_version, write_score_export
+from donorscore.sources import versions
+from donorscore.sources.export import read_score_export, write_csv_version, write_score_export
 from donorscore.sources.jdbc import read_jdbc_sources
 from donorscore.sources.snapshot import read_snapshot, write_snapshot
 from donorscore.sources.tables import read_source, read_sources
@@ -94,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--all-components", action="store_true", help="add survey, business-owner and volunteer points")
     score.add_argument("--single-file", action="store_true", help="write the export as one CSV file")
     score.add_argument("--explain", action="store_true", help="print the physical plan before running it")
+    score.add_argument("--changes-out", help="also write the accounts whose score changed since the last export here")
 
     report = sub.add_parser("report", help="write a review report as a new published CSV version")
     report.add_argument("name", choices=sorted(REPORTS))
@@ -132,7 +135,16 @@ def main(argv: list[str] | None = None) -> None:
         result = scorecard.scores(sources, cfg)
         if args.explain:
             result.explain("formatted")
-        print(write_score_export(result, args.out, cfg, single_file=args.single_file))
+        previous = versions.latest(spark, args.out)
+        written = write_score_export(result, args.out, cfg, single_file=args.single_file)
+        print(written)
+        if args.changes_out:
+            current = read_score_export(spark, written, cfg)
+            if previous is None:
+                before = current.limit(0)
+            else:
+                before = read_score_export(spark, previous, cfg)
+            print(write_csv_version(score_changes(current, before), args.changes_out))
     elif args.command == "report":
         print(write_csv_version(REPORTS[args.name](spark, args.sources), args.out, single_file=True))
     elif args.command == "snapshot":

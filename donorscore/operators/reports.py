@@ -34,3 +34,16 @@ def top_k_per_group(
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """``(column, accounts)``: how many rows hold each value (NULL counted as a value)."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("accounts"))
+
+
+def score_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """``(account_id, previous_score, score)`` for accounts whose score is new, gone or different.
+
+    A full outer join on the account; an account missing on one side has NULL there. Unchanged
+    accounts are left out, so only changed scores need to be sent back to the CRM.
+    """
+    old = previous.select("account_id", F.col("score").alias("previous_score"))
+    joined = current.select("account_id", "score").join(old, "account_id", "full_outer")
+    return joined.where(~F.col("score").eqNullSafe(F.col("previous_score"))).select(
+        "account_id", "previous_score", "score"
+    )

@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from donorscore.operators.reports import top_k_per_group, value_counts
+from donorscore.__main__ import main
+from donorscore.operators.reports import score_changes, top_k_per_group, value_counts
+from donorscore.sources.export import read_latest_export
 
 
 def _brute_force(rows, k):
@@ -36,3 +38,22 @@ def test_top_k_with_a_hot_group_and_ties(spark):
 def test_value_counts_keeps_null(spark):
     df = spark.createDataFrame([(1,), (1,), (None,), (3,)], "score int")
     assert sorted(value_counts(df, "score").collect(), key=repr) == sorted([(1, 2), (None, 1), (3, 1)], key=repr)
+
+
+def test_score_changes_lists_new_gone_and_changed(spark):
+    current = spark.createDataFrame([("A1", 10), ("A2", 5), ("A4", 0)], "account_id string, score int")
+    previous = spark.createDataFrame([("A1", 10), ("A2", 7), ("A3", 3)], "account_id string, score int")
+    got = {tuple(r) for r in score_changes(current, previous).collect()}
+    assert got == {("A2", 7, 5), ("A3", 3, None), ("A4", None, 0)}
+
+
+def test_score_command_writes_changes_since_the_last_export(spark, sf0001, tmp_path):
+    out, changes = tmp_path / "scores", tmp_path / "changes"
+    args = ["score", "--sources", sf0001, "--out", str(out), "--changes-out", str(changes)]
+    main(args)
+    first = spark.read.option("header", True).csv(str(next(changes.glob("v-*"))))
+    assert first.count() == read_latest_export(spark, str(out)).count()
+    main(args)
+    versions_written = sorted(changes.glob("v-*"))
+    assert len(versions_written) == 2
+    assert spark.read.option("header", True).csv(str(versions_written[-1])).count() == 0
