@@ -9,6 +9,9 @@ per-account signal is a ``max`` or ``min``, reading the updates back with the sa
 gives the same result however often a batch was written. Repeated source rows (exact copies)
 change nothing for the same reason.
 
+The survey stream keeps its state per contact and resolves contacts to accounts only when the
+result is read, so micro-batches never shuffle the contacts table.
+
 There is no event-time watermark: a late row can still change its account's signal (a survey
 answer that arrives months later may carry the lowest submission id), so no state may expire.
 State holds one small row per account with a signal; on a cluster, use the RocksDB state store
@@ -116,22 +119,29 @@ def run_gift_signals_stream(
 # Survey points --------------------------------------------------------------------------------
 
 
-def survey_point_updates(form_submissions: DataFrame, contacts: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming per-account pick of the positive answer with the lowest submission id."""
+def survey_point_updates(form_submissions: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Streaming per-contact pick of the positive answer with the lowest submission id.
+
+    The stream never touches contacts: joining a large static table inside every micro-batch
+    would shuffle it again for each batch. Contacts are joined once, when the result is read.
+    """
     positive = form_submissions.where(segments.is_positive_response(cfg)).select(
-        "contact_id", "submission_id", answer_points(cfg).alias("points")
+        "contact_id", F.struct("submission_id", answer_points(cfg).alias("points")).alias(_PICK)
     )
-    people = contacts.where(F.col("account_id").isNotNull()).select("contact_id", "account_id")
-    linked = positive.join(people, "contact_id", "inner")
-    return linked.groupBy("account_id").agg(F.min(F.struct("submission_id", "points")).alias(_PICK))
+    return positive.groupBy("contact_id").agg(F.min(_PICK).alias(_PICK))
 
 
-def current_survey_points(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Survey points as of the last processed batch: ``(account_id, points)``."""
-    schema = f"account_id string, {_PICK} struct<submission_id: string, points: int>, batch_id long"
-    updates = _read_updates(spark, state_dir, schema)
-    reduced = updates.groupBy("account_id").agg(F.min(_PICK).alias(_PICK))
-    return reduced.select("account_id", F.col(f"{_PICK}.points").cast("int").alias("points"))
+def current_survey_points(spark: SparkSession, state_dir: str, contacts: DataFrame) -> DataFrame:
+    """Survey points as of the last processed batch: ``(account_id, points)``.
+
+    Per-contact picks are resolved to accounts through ``contacts`` here, so a contact moved to
+    another account counts for its current account.
+    """
+    schema = f"contact_id string, {_PICK} struct<submission_id: string, points: int>, batch_id long"
+    picks = _read_updates(spark, state_dir, schema).groupBy("contact_id").agg(F.min(_PICK).alias(_PICK))
+    people = contacts.where(F.col("account_id").isNotNull()).select("contact_id", "account_id")
+    per_account = picks.join(people, "contact_id", "inner").groupBy("account_id").agg(F.min(_PICK).alias(_PICK))
+    return per_account.select("account_id", F.col(f"{_PICK}.points").cast("int").alias("points"))
 
 
 def run_survey_points_stream(
@@ -140,5 +150,5 @@ def run_survey_points_stream(
 ) -> DataFrame:
     """Bring the survey points up to date with every form-submission file that has arrived."""
     stream = read_stream(spark, submissions_path, "form_submissions", max_files_per_trigger)
-    run_to_end(survey_point_updates(stream, contacts, cfg), state_dir)
-    return current_survey_points(spark, state_dir)
+    run_to_end(survey_point_updates(stream, cfg), state_dir)
+    return current_survey_points(spark, state_dir, contacts)
