@@ -1,0 +1,29 @@
+"""Connected components of a graph given by its links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from donorscore.llm.tables import written
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (two columns); the component is its smallest node.
+
+    Each round, a node takes the smallest label among its neighbours, and then the label of that
+    label, which halves long chains. Rounds go on until nothing changes.
+    """
+    a, b = links.columns
+    one_way = links.select(F.col(a).alias("node"), F.col(b).alias("other")).where("node IS NOT NULL AND other IS NOT NULL")
+    both = written(one_way.union(one_way.select("other", "node")).distinct(), "links")
+    labels = written(both.groupBy("node").agg(F.min(F.least("node", "other")).alias("component")), "labels")
+    while True:
+        of_other = labels.select(F.col("node").alias("other"), F.col("component").alias("near"))
+        near = both.join(of_other, "other").groupBy("node").agg(F.min("near").alias("near"))
+        merged = labels.join(near, "node").select("node", F.col("component").alias("before"), F.least("component", "near").alias("component"))
+        of_label = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
+        step = written(merged.join(of_label, "component").select("node", "before", F.least("component", "further").alias("component")), "labels")
+        labels = step.select("node", "component")
+        if step.where("component <> before").isEmpty():
+            return labels
