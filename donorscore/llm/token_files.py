@@ -37,8 +37,8 @@ BLOCK = 256
 # Share of a block's ids that its width must fit.
 FITTING = 0.9
 # A segment is closed at so many tokens, and a file at so many segments (about 130 MB).
-SEGMENT_TOKENS = 1 << 20
-SEGMENTS_PER_FILE = 64
+SEGMENT_TOKENS = 1 << 18
+SEGMENTS_PER_FILE = 256
 
 _HEAD = struct.Struct("<4sIIIQ")
 
