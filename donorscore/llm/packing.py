@@ -37,6 +37,7 @@ LARGE_SHARE = 1 / 8
 SIZE_GROUPS = 24
 # Pieces of one length are ranked in this many parts, so that a common length is no single task.
 RANK_PARTS = 64
+DOCUMENTS_AT_ONCE = 1000
 
 
 def token_pieces(
@@ -52,14 +53,15 @@ def token_pieces(
         encode = text_encoder(tokenizer_json)
         step, end = capacity * ID_BYTES, id_bytes([end_id])
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text or "") + end
-                rows += [
-                    (doc_id, i // step, i // ID_BYTES, min(step, len(ids) - i) // ID_BYTES, ids[i : i + step])
-                    for i in range(0, len(ids), step)
-                ]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "token_ids"]).astype({"doc_id": "object"})
+            for k in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part, rows = batch.iloc[k : k + DOCUMENTS_AT_ONCE], []
+                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
+                    ids = encode(text or "") + end
+                    rows += [
+                        (doc_id, i // step, i // ID_BYTES, min(step, len(ids) - i) // ID_BYTES, ids[i : i + step])
+                        for i in range(0, len(ids), step)
+                    ]
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "token_ids"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")).mapInPandas(
