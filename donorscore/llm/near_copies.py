@@ -193,8 +193,9 @@ def _confirmed(docs: DataFrame, groups: DataFrame, size: int, similar_percent: i
             yield links()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    # The members grow with the corpus, so they are merged with the texts and never broadcast.
     return (
-        docs.join(members, "doc_id")
+        docs.join(members.hint("merge"), "doc_id")
         .repartition("meeting")
         .sortWithinPartitions("meeting")
         .select(F.col("doc_id").cast("string"), "text", "meeting")

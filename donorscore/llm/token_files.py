@@ -20,6 +20,7 @@ have the end token alone.
 from __future__ import annotations
 
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,11 +160,11 @@ def write_token_files(
     write_binary_files(in_order.mapInPandas(segments, "segment binary"), path, SEGMENTS_PER_FILE)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of token files: ``doc_id, start, n_tokens, token_ids`` in no set order.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """The documents of token files: ``doc_id, start, n_tokens, ids_crc32, token_ids`` in no set order.
 
     ``start`` counts the ids of all documents before, ``token_ids`` are little-endian unsigned
-    32-bit integers.
+    32-bit integers. Without them, only their CRC-32 leaves the files' tasks.
     """
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,7 +181,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                             "doc_id": pd.array(ids, dtype="Int64"),
                             "in_file": before + ends - lengths,
                             "n_tokens": lengths.astype(np.int64),
-                            "token_ids": spans,
+                            "ids_crc32": [zlib.crc32(span) for span in spans],
+                            "token_ids": spans if with_ids else None,
                         }
                     )
                     before += len(tokens)
@@ -195,8 +197,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = files.mapInPandas(sizes, "path string, tokens bigint").select(
         "path", F.coalesce(F.sum("tokens").over(in_order), F.lit(0)).alias("file_start")
     )
-    rows = files.mapInPandas(documents, "path string, doc_id bigint, in_file bigint, n_tokens bigint, token_ids binary")
-    return rows.join(starts, "path").select("doc_id", (F.col("file_start") + F.col("in_file")).alias("start"), "n_tokens", "token_ids")
+    rows = files.mapInPandas(documents, "path string, doc_id bigint, in_file bigint, n_tokens bigint, ids_crc32 bigint, token_ids binary")
+    start = (F.col("file_start") + F.col("in_file")).alias("start")
+    return rows.join(starts, "path").select("doc_id", start, "n_tokens", "ids_crc32", *["token_ids"] * with_ids)
 
 
 def count_tokens(content: bytes) -> int:
@@ -215,4 +218,4 @@ def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes all documents as token files and lists them as read back, with the CRC-32 of their ids."""
     path = new_folder(spark, "token-files")
     write_token_files(read_table(spark, source_dir, "documents"), path, read_tokenizer(tokenizer_path("byte_bpe_50k.json")))
-    return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return read_token_files(spark, path, with_ids=False)

@@ -18,11 +18,15 @@ from pathlib import Path
 
 ID_BYTES = 4
 # Pieces remembered per Python worker, about 200 bytes each; older ones make room.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 700_000
 
 # Between characters that are not white space, a single space or newline.
 _PIECE_STARTS = re.compile(r"(?<=\S)(?= \S)")
 
+# Byte-level vocabularies write each byte as a visible character: itself, or the next one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_MARKS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -74,6 +78,7 @@ class TextEncoder:
         self.plain = _Remembered(self._word)
         self.spaced = _Remembered(lambda word: self._word(word, " "))
         self.drops_spaces = self._encode(" a") == self._encode("a")
+        self.lowers_case = self._encode("A") == self._encode("a")
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text``, each as a little-endian unsigned 32-bit integer."""
@@ -97,6 +102,13 @@ class TextEncoder:
         # A full stop or comma behind letters is a piece of its own, so words share their ids.
         if word[-1:] in (".", ",") and word[:-1].isalpha():
             return (self.spaced if space else self.plain)[word[:-1]] + self.plain[word[-1]]
+        # Letters alone are one piece for the vocabulary, which spares most of the library's steps.
+        letters = word
+        if self.lowers_case:
+            letters = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        if letters.isalpha() and max(letters) < "\u0800":
+            marked = (space + letters).encode().decode("latin-1").translate(_BYTE_MARKS)
+            return id_bytes([token.id for token in self.tokenizer.model.tokenize(marked)])
         return self._encode(space + word) if word else b""
 
 
