@@ -7,8 +7,8 @@ pieces of its length:
 
 1. The large lengths are sorted and put into groups of equal cardinality, and each is rounded up to
    the largest of its group, which leaves a few sizes.
-2. Sequences are filled with configurations of these few sizes: the fullest one that the remaining
-   counts allow, as often as they allow it.
+2. Sequences are filled with configurations of these few sizes: the largest size left, with those
+   others that fill the sequence best, as often as the remaining counts allow it.
 3. The actual lengths replace the rounded ones, largest first, which frees some space.
 4. The small lengths go, largest first, where they leave the least space.
 
@@ -32,9 +32,10 @@ from donorscore.llm.tokens import ID_BYTES, id_bytes, read_tokenizer, text_encod
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-# Lengths above this share of a sequence count as large, in this many groups of equal cardinality.
+# Lengths above this share of a sequence count as large, in so many groups of equal cardinality. Planning
+# takes a fraction of a second, so all these numbers are tried and the best plan is used.
 LARGE_SHARE = 1 / 8
-SIZE_GROUPS = 24
+SIZE_GROUPS = (4, 6, 8, 12, 16, 24, 32)
 # Pieces of one length are ranked in this many parts, so that a common length is no single task.
 RANK_PARTS = 64
 DOCUMENTS_AT_ONCE = 1000
@@ -138,13 +139,19 @@ def _fullest(sizes: list[int], counts: list[int], capacity: int) -> list[int]:
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.DataFrame:
+    """The plan with the fewest sequences among those for each number of size groups."""
+    plans = [_plan(counts, capacity, groups) for groups in SIZE_GROUPS]
+    return min(plans, key=lambda plan: (plan["first_sequence"] + plan["pieces"] // plan["each"]).max())
+
+
+def _plan(counts: dict[int, int], capacity: int, size_groups: int) -> pd.DataFrame:
     """Places for ``counts[length]`` pieces of every length, as few sequences as can be found.
 
     Columns: ``length, first_rank, pieces, each, first_sequence, offset``: the pieces of a length
     with ranks from ``first_rank`` on, ``pieces`` of them, go ``each`` to a sequence.
     """
     large = sorted((n for n in counts if n > capacity * LARGE_SHARE and counts[n]), reverse=True)
-    in_group = max(1, -(-sum(counts[n] for n in large) // SIZE_GROUPS))
+    in_group = max(1, -(-sum(counts[n] for n in large) // size_groups))
     # (rounded size, count) and, per group, the actual lengths it stands for, largest first.
     groups: list[list[list[int]]] = []
     room = 0
@@ -161,7 +168,9 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> p
 
     runs = _Runs()
     while any(left):
-        config = _fullest(sizes, left, capacity)
+        largest = next(k for k, have in enumerate(left) if have)
+        config = _fullest(sizes, [have - (k == largest) for k, have in enumerate(left)], capacity - sizes[largest])
+        config[largest] += 1
         times = min(have // need for have, need in zip(left, config, strict=True) if need)
         left = [have - times * need for have, need in zip(left, config, strict=True)]
         places = [_take(group, times) for group, need in zip(groups, config, strict=True) for _ in range(need)]

@@ -98,15 +98,18 @@ class TextEncoder:
     def _encode(self, text: str) -> bytes:
         return id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _letters(self, word: str) -> str:
+        """The word as the vocabulary sees it, or nothing unless it is all letters then."""
+        if self.lowers_case:
+            word = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        return word if word.isalpha() and max(word) < "\u0800" else ""
+
     def _word(self, word: str, space: str = "") -> bytes:
         # A full stop or comma behind letters is a piece of its own, so words share their ids.
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word[-1:] in (".", ",") and self._letters(word[:-1]):
             return (self.spaced if space else self.plain)[word[:-1]] + self.plain[word[-1]]
         # Letters alone are one piece for the vocabulary, which spares most of the library's steps.
-        letters = word
-        if self.lowers_case:
-            letters = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-        if letters.isalpha() and max(letters) < "\u0800":
+        if letters := self._letters(word):
             marked = (space + letters).encode().decode("latin-1").translate(_BYTE_MARKS)
             return id_bytes([token.id for token in self.tokenizer.model.tokenize(marked)])
         return self._encode(space + word) if word else b""
