@@ -25,7 +25,7 @@ from donorscore.config import DEFAULT_CONFIG, ScoreConfig
 from donorscore.operators import scorecard
 from donorscore.operators.reports import score_changes
 from donorscore.plans import reports
-from donorscore.session import build_session
+from donorscore.session import build_session, work_dir
 from donorscore.sources import versions
 from donorscore.sources.export import read_score_export, write_csv_version, write_score_export
 from donorscore.sources.jdbc import read_jdbc_sources
@@ -128,8 +128,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "score":
         if args.all_components:
             cfg = cfg.with_all_components()
-        if args.snapshot_root:
-            sources = read_snapshot(spark, write_snapshot(_read(spark, args), args.snapshot_root))
+        # A database may change while it is read, so it is always copied first.
+        snapshot_root = args.snapshot_root or (f"{work_dir(spark)}/snapshots" if args.jdbc_url else None)
+        if snapshot_root:
+            sources = read_snapshot(spark, write_snapshot(_read(spark, args), snapshot_root))
         else:
             sources = _read(spark, args)
         result = scorecard.scores(sources, cfg)
@@ -146,7 +148,7 @@ def main(argv: list[str] | None = None) -> None:
                 before = read_score_export(spark, previous, cfg)
             print(write_csv_version(score_changes(current, before), args.changes_out))
     elif args.command == "report":
-        print(write_csv_version(REPORTS[args.name](spark, args.sources), args.out, single_file=True))
+        print(write_csv_version(REPORTS[args.name](spark, args.sources, cfg), args.out, single_file=True))
     elif args.command == "snapshot":
         print(write_snapshot(_read(spark, args), args.out))
     elif args.command == "stream-gift-signals":

@@ -74,8 +74,6 @@ class ScoreConfig:
 
     # Program names containing this text, in any case, are volunteer programs.
     volunteer_text: str = "volunteer"
-    # Largest program table that is shipped to every task instead of shuffled.
-    max_broadcast_programs: int = 100_000
 
     # Gift types and the stages that close or cancel a planned gift.
     daf_gift_type: str = "Donor Advised Fund"
@@ -145,7 +143,7 @@ class ScoreConfig:
 
     # Export layout.
     export_id_heading: str = "AccountId"
-    export_score_heading: str = "Planned Giving Score"
+    export_score_heading: str = "Score"
 
     def with_all_components(self) -> "ScoreConfig":
         """The variant that also adds survey, business-owner and volunteer points."""

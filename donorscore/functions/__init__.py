@@ -1,47 +1 @@
 """Column expressions: text tests, lookups, bands and per-row counts."""
-
-from donorscore.functions.scalar import (
-    band_values,
-    case_tiers,
-    exact_scale_offset,
-    fill_zero,
-    if_else,
-    map_values,
-    row_count_if,
-    row_sum,
-    scale_offset,
-    text_length,
-    whole_part,
-)
-from donorscore.functions.text import (
-    contains_any,
-    contains_flag,
-    contains_none,
-    contains_text,
-    equals_text,
-    in_texts,
-    normalized,
-    not_in_texts,
-)
-
-__all__ = [
-    "band_values",
-    "case_tiers",
-    "contains_any",
-    "contains_flag",
-    "contains_none",
-    "contains_text",
-    "equals_text",
-    "exact_scale_offset",
-    "fill_zero",
-    "if_else",
-    "in_texts",
-    "map_values",
-    "normalized",
-    "not_in_texts",
-    "row_count_if",
-    "row_sum",
-    "scale_offset",
-    "text_length",
-    "whole_part",
-]

@@ -1,12 +1,9 @@
 """Join helpers.
 
-Every join in the scorecard is a left outer equi-join on an exact id. Two things matter at scale:
-
-* NULL keys never match, but a plain shuffle join still sends every NULL-key row to the same
-  task. ``left_lookup`` gives such rows a stand-in key built from the row's own unique id, so they
-  spread over all tasks and still match nothing.
-* Only a side with a checked size is broadcast. ``bounded_broadcast`` counts at most
-  ``max_rows + 1`` rows of the candidate; above the bound the join stays a shuffle join.
+Every join in the scorecard is an equi-join on an exact id, and Spark picks its method by the size of
+the sides. NULL keys never match, but a plain shuffle join still sends every NULL-key row to the same
+task. ``left_lookup`` gives such rows a stand-in key built from the row's own unique id, so they
+spread over all tasks and still match nothing.
 """
 
 from __future__ import annotations
@@ -20,16 +17,6 @@ _LEFT_KEY = "__lookup_left_key"
 _RIGHT_KEY = "__lookup_right_key"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap exactly when it succeeds.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def left_lookup(
     left: DataFrame,
     right: DataFrame,

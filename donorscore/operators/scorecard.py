@@ -20,11 +20,6 @@ from donorscore.operators.segments import is_eligible_account
 from donorscore.operators.signals import signal_table
 
 
-def with_account_points(accounts: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All columns of ``accounts`` plus the seven account-row point columns."""
-    return accounts.withColumns(account_point_columns(cfg))
-
-
 def account_points(accounts: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """Eligible accounts with their seven account-row components and subtotal."""
     points = account_point_columns(cfg)

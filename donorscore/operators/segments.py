@@ -20,7 +20,7 @@ from donorscore.functions.text import (
     in_texts,
     not_in_texts,
 )
-from donorscore.operators.joins import bounded_broadcast, left_lookup
+from donorscore.operators.joins import left_lookup
 
 CONTACT_MATCH = {"contact_id": "matched_contact_id", "account_id": "account_id"}
 
@@ -126,26 +126,26 @@ def former_board_members(affiliations: DataFrame, contacts: DataFrame, cfg: Scor
     return found.select("contact_id", "matched_contact_id", "account_id")
 
 
-def _programs_lookup(programs: DataFrame, cfg: ScoreConfig) -> DataFrame:
-    cols = programs.select(
-        F.col("program_id").alias("program_key"), "program_name", "program_type", "record_type_id"
-    )
-    return bounded_broadcast(cols, cfg.max_broadcast_programs)
+# Program columns of a membership extract, by their name in programs.
+PROGRAM_DETAILS = {
+    "program_id": "program_key",
+    "program_name": "program_name",
+    "program_type": "program_type",
+    "record_type_id": "record_type_id",
+}
 
 
-def membership_programs(memberships: DataFrame, programs: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
+def membership_programs(memberships: DataFrame, programs: DataFrame) -> DataFrame:
     """Every membership with its program's details (NULL when no program matches)."""
-    joined = memberships.join(
-        _programs_lookup(programs, cfg), F.col("program_id") == F.col("program_key"), "left"
-    )
-    return joined.select("member_id", *schemas.MEMBERSHIP_PROGRAM_COLUMNS)
+    found = left_lookup(memberships, programs, "program_id", "program_id", PROGRAM_DETAILS, spread_by="member_id")
+    return found.select("member_id", *schemas.MEMBERSHIP_PROGRAM_COLUMNS)
 
 
 def volunteer_membership_programs(
     memberships: DataFrame, programs: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Memberships of volunteer programs only, with program details (the filtered-join form)."""
-    volunteer = _programs_lookup(programs.where(is_volunteer_program(cfg)), cfg)
+    volunteer = programs.where(is_volunteer_program(cfg)).select(*[F.col(src).alias(dst) for src, dst in PROGRAM_DETAILS.items()])
     joined = memberships.join(volunteer, F.col("program_id") == F.col("program_key"), "inner")
     return joined.select("member_id", *schemas.MEMBERSHIP_PROGRAM_COLUMNS)
 
@@ -162,7 +162,7 @@ def program_memberships(
     memberships: DataFrame, programs: DataFrame, contacts: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Every membership with its program's details and its contact's account."""
-    return with_contact_account(membership_programs(memberships, programs, cfg), contacts)
+    return with_contact_account(membership_programs(memberships, programs), contacts)
 
 
 def volunteer_memberships(program_rows: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from donorscore.config import DEFAULT_CONFIG, ScoreConfig
 from donorscore.functions.text import in_texts
 from donorscore.operators import segments
-from donorscore.operators.joins import bounded_broadcast
 from donorscore.operators.rules import answer_points
 
 GIFT_SIGNALS = ("planned_gift_points", "stock_gift_points", "daf_points")
@@ -87,7 +86,7 @@ def _contact_events(sources: Mapping[str, DataFrame], cfg: ScoreConfig, wanted:
     if "volunteer_points" in wanted:
         programs = sources["programs"].where(segments.is_volunteer_program(cfg)).select("program_id")
         volunteer = sources["memberships"].where(F.col("contact_id").isNotNull()).join(
-            bounded_broadcast(programs, cfg.max_broadcast_programs), "program_id", "left_semi"
+            programs, "program_id", "left_semi"
         )
         parts.append(volunteer.select("contact_id", F.lit(cfg.volunteer_points).cast("int").alias("volunteer_points")))
     if "survey_points" in wanted:
@@ -122,7 +121,18 @@ def contact_signal_rows(sources: Mapping[str, DataFrame], cfg: ScoreConfig, want
         people_cols.append(
             _points_when(segments.is_known_business_owner(cfg), cfg.business_owner_points).alias("business_owner_points")
         )
-    people = sources["contacts"].where(F.col("account_id").isNotNull()).select(*people_cols)
+    known = sources["contacts"].where(F.col("account_id").isNotNull())
+    people = known.select(*people_cols)
+    if wanted & set(_EVENT_SIGNALS) == {"board_member_points"}:
+        # Few contacts were board members: look only these up, and take the rest from their own row.
+        board = sources["affiliations"].where(segments.is_former_board_affiliation(cfg)).select("contact_id")
+        members = known.join(board, "contact_id", "left_semi").select(
+            "account_id", F.lit(cfg.board_member_points).cast("int").alias("board_member_points")
+        )
+        own = [c for c in people.columns if c not in ("contact_id", "account_id")]
+        if not own:
+            return members
+        return people.where(any_signal(own)).drop("contact_id").unionByName(members, allowMissingColumns=True)
     if wanted & set(_EVENT_SIGNALS):
         people = people.join(_contact_events(sources, cfg, wanted), "contact_id", "left")
     value_cols = [c for c in people.columns if c not in ("contact_id", "account_id")]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscore.config import ALL_COMPONENTS, DEFAULT_CONFIG
+from donorscore.config import ALL_COMPONENTS, DEFAULT_CONFIG, ScoreConfig
 from donorscore.operators import reports, scorecard
 from donorscore.plans import scoring
 from donorscore.sources.tables import read_sources
@@ -24,9 +24,9 @@ SELECT score, CAST(count(*) AS BIGINT) AS accounts FROM ({scoring.DONOR_SCORE_SQ
 """
 
 
-def score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_distribution(spark: SparkSession, source_dir: str, cfg: ScoreConfig = CFG) -> DataFrame:
     """``(score, accounts)``: the number of eligible households at each default score."""
-    return reports.value_counts(scorecard.scores(read_sources(spark, source_dir), CFG), "score")
+    return reports.value_counts(scorecard.scores(read_sources(spark, source_dir), cfg), "score")
 
 
 TOP_PROSPECTS_SQL = f"""
@@ -43,9 +43,11 @@ FROM ranked WHERE rank <= {PROSPECTS_PER_STATE}
 """
 
 
-def top_prospects(spark: SparkSession, source_dir: str, per_state: int = PROSPECTS_PER_STATE) -> DataFrame:
+def top_prospects(
+    spark: SparkSession, source_dir: str, cfg: ScoreConfig = CFG, per_state: int = PROSPECTS_PER_STATE
+) -> DataFrame:
     """Per billing state, the ``per_state`` highest default scores (ties by account id)."""
-    scored = scorecard.scores(read_sources(spark, source_dir), CFG, carry=["billing_state_code"])
+    scored = scorecard.scores(read_sources(spark, source_dir), cfg, carry=["billing_state_code"])
     top = reports.top_k_per_group(scored, "billing_state_code", [F.col("score").desc()], "account_id", per_state)
     return top.select("billing_state_code", F.col("rank").cast("int").alias("rank"), "account_id", "score")
 
@@ -58,8 +60,8 @@ WITH c AS ({scoring.SCORE_COMPONENTS_SQL})
 )
 
 
-def component_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def component_distribution(spark: SparkSession, source_dir: str, cfg: ScoreConfig = CFG) -> DataFrame:
     """``(component, points, accounts)``: eligible households at each value of each component."""
-    components = scorecard.score_components(read_sources(spark, source_dir), CFG, ALL_COMPONENTS)
+    components = scorecard.score_components(read_sources(spark, source_dir), cfg, ALL_COMPONENTS)
     long = components.unpivot("account_id", list(ALL_COMPONENTS), "component", "points")
     return long.groupBy("component", "points").agg(F.count(F.lit(1)).alias("accounts"))

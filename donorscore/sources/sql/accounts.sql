@@ -4,5 +4,5 @@ SELECT account_id, account_type, billing_country_code, rolling_status, recurring
        partnership_status, family_foundation, years_donated,
        billing_street, billing_city, billing_state_code, billing_postal_code
 FROM crm_accounts
-WHERE array_contains(:account_types, lower(rtrim(account_type)))
-  AND array_contains(:billing_countries, lower(rtrim(billing_country_code)))
+WHERE array_contains(:account_types, crm_value(account_type))
+  AND array_contains(:billing_countries, crm_value(billing_country_code))

@@ -2,4 +2,4 @@
 SELECT account_id
 FROM crm_contacts
 WHERE business_owner IS NOT NULL
-  AND NOT array_contains(:business_owner_unknown, lower(rtrim(business_owner)))
+  AND NOT array_contains(:business_owner_unknown, crm_value(business_owner))

@@ -2,4 +2,4 @@
 SELECT account_id, contact_id, phone, email, alumni, prayer_partner,
        mailing_street, mailing_city, mailing_state, mailing_postal_code, mailing_country
 FROM crm_contacts
-WHERE array_contains(:regional_countries, lower(rtrim(mailing_country)))
+WHERE array_contains(:regional_countries, crm_value(mailing_country))

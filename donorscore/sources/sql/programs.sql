@@ -1,12 +1,11 @@
--- Every program membership with its program's details and its contact's account.
-WITH membership_programs AS (
-    SELECT m.contact_id, m.role, m.start_date, m.end_date, m.program_id,
-           p.program_name, p.program_type, p.record_type_id, p.program_id AS program_key
-    FROM crm_memberships AS m
-    LEFT JOIN crm_programs AS p ON m.program_id = p.program_id
-)
-SELECT mp.contact_id, mp.role, mp.start_date, mp.end_date, mp.program_id,
-       mp.program_name, mp.program_type, mp.record_type_id, mp.program_key,
-       c.contact_id AS matched_contact_id, c.account_id
-FROM membership_programs AS mp
-LEFT JOIN crm_contacts AS c ON mp.contact_id = c.contact_id
+-- Who takes part in which program, and for which account: one row per membership. Memberships
+-- without a program or contact id get a join key of their own, since equal keys would all go to
+-- one task.
+SELECT place.* EXCEPT (member_id),
+       program.program_name, program.program_type, program.record_type_id, program.program_id AS program_key,
+       person.contact_id AS matched_contact_id, person.account_id
+FROM (SELECT member_id, contact_id, role, start_date, end_date, program_id FROM crm_memberships) AS place
+LEFT JOIN crm_contacts AS person
+  ON person.contact_id = ifnull(place.contact_id, concat('no contact ', place.member_id))
+LEFT JOIN crm_programs AS program
+  ON program.program_id = ifnull(place.program_id, concat('no program ', place.member_id))

@@ -1,4 +1,4 @@
 -- Accounts that ever gave a stock gift.
 SELECT DISTINCT account_id
 FROM crm_opportunities
-WHERE lower(rtrim(gift_type)) = :stock_gift_type
+WHERE crm_value(gift_type) = :stock_gift_type

@@ -3,8 +3,10 @@
 The scoring job's inputs can also be produced the way an analyst writes them: one SQL file per
 extract in ``sql/``, run with ``spark.sql`` over the sources registered as ``crm_<table>`` views.
 Every literal comes from the ``ScoreConfig`` as a named parameter, and each result is registered
-as a temporary view under its extract name so later SQL can read it by name. Text tests ignore
-case and trailing spaces, as the CRM database's collation does.
+as a temporary view under its extract name so later SQL can read it by name. Text tests go through
+two SQL functions, ``crm_value`` for whole values and ``crm_text`` for parts of a text. They ignore
+case, and the first also trailing spaces, as the CRM database's collation does, unless the config
+asks for exact text.
 """
 
 from __future__ import annotations
@@ -29,8 +31,6 @@ EXTRACT_NAMES = (
     "survey_response",
     "business_owner",
 )
-# Kept for review: filters volunteer programs inside the join; must equal filtering ``programs``.
-ARCHIVED_EXTRACTS = ("volunteers",)
 
 
 def extract_sql(name: str) -> str:
@@ -38,12 +38,15 @@ def extract_sql(name: str) -> str:
     return resources.files("donorscore.sources").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _key(value: str) -> str:
-    return value.rstrip(" ").lower()
+def extract_args(cfg: ScoreConfig = DEFAULT_CONFIG) -> dict[str, object]:
+    """Named parameters of the extract SQL, in the form that its text tests compare."""
 
+    def _key(value: str) -> str:
+        return value.rstrip(" ").lower() if cfg.ignore_case else value
+
+    def _part(value: str) -> str:
+        return value.lower() if cfg.ignore_case else value
 
-def extract_args(cfg: ScoreConfig = DEFAULT_CONFIG) -> dict[str, object]:
-    """Named parameters of the extract SQL, normalized for the case-insensitive tests."""
     return {
         "regional_countries": [_key(v) for v in cfg.regional_mailing_countries],
         "account_types": [_key(v) for v in cfg.eligible_account_types],
@@ -52,13 +55,12 @@ def extract_args(cfg: ScoreConfig = DEFAULT_CONFIG) -> dict[str, object]:
         "board_record_type_id": cfg.board_record_type_id,
         "board_title": _key(cfg.board_title),
         "board_status": _key(cfg.board_status),
-        "volunteer_text": cfg.volunteer_text.lower(),
         "daf_gift_type": _key(cfg.daf_gift_type),
         "stock_gift_type": _key(cfg.stock_gift_type),
         "planned_gift_type": _key(cfg.planned_gift_type),
         "closed_stages": [_key(v) for v in cfg.closed_stages],
-        "survey_include": [v.lower() for v in cfg.survey_include],
-        "survey_exclude": [v.lower() for v in cfg.survey_exclude],
+        "survey_include": [_part(v) for v in cfg.survey_include],
+        "survey_exclude": [_part(v) for v in cfg.survey_exclude],
         "business_owner_unknown": [_key(v) for v in cfg.business_owner_unknown],
     }
 
@@ -82,6 +84,9 @@ def run_extracts(
 ) -> dict[str, DataFrame]:
     """Run each named extract from its SQL file; each result is also the view ``<prefix><name>``."""
     register_sources(sources)
+    for name, body in (("crm_value", "lower(rtrim(value))"), ("crm_text", "lower(value)")):
+        body = body if cfg.ignore_case else "value"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value STRING) RETURNS STRING RETURN {body}")
     args = extract_args(cfg)
     results = {}
     for name in names:

@@ -6,17 +6,15 @@ import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-SOURCE_TABLES = ("accounts", "contacts", "opportunities", "affiliations", "memberships", "programs", "form_submissions")
-
-
 def duckdb_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    for path in Path(source_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -7,11 +7,9 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from donorscore.__main__ import load_config, main
 from donorscore.config import DEFAULT_CONFIG
-from donorscore.operators.joins import bounded_broadcast
 
 
 def test_config_file_overrides_named_fields(tmp_path):
@@ -53,18 +51,7 @@ def test_score_command_publishes_an_export(spark, sf0001, tmp_path):
     exports = list(out.glob("v-*/part-*.csv"))
     assert len(exports) == 1
     lines = exports[0].read_text(encoding="utf-8").splitlines()
-    assert lines[0] == "AccountId,Planned Giving Score" and len(lines) > 1
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10).withColumn("v", F.col("id") * 2)
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    for bound, hinted in ((100, True), (10, True), (9, False)):
-        side = bounded_broadcast(small, bound)
-        analyzed = side._jdf.queryExecution().analyzed().toString()
-        assert ("strategy=broadcast" in analyzed) == hinted, analyzed
-        joined = big.join(side, big.k == side.id, "left")
-        assert joined.where("v IS NOT NULL").count() == 10
+    assert lines[0] == "AccountId,Score" and len(lines) > 1
 
 
 def test_report_command_writes_a_csv(spark, sf0001, tmp_path):
@@ -72,3 +59,11 @@ def test_report_command_writes_a_csv(spark, sf0001, tmp_path):
     main(["report", "top-prospects", "--sources", sf0001, "--out", str(out)])
     lines = next(out.glob("v-*/part-*.csv")).read_text(encoding="utf-8").splitlines()
     assert lines[0] == "billing_state_code,rank,account_id,score" and len(lines) > 1
+
+
+def test_report_follows_the_config(spark, sf0001, tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text('{"stock_gift_points": 500}', encoding="utf-8")
+    main(["--config", str(settings), "report", "score-distribution", "--sources", sf0001, "--out", str(tmp_path / "report")])
+    lines = next((tmp_path / "report").glob("v-*/part-*.csv")).read_text(encoding="utf-8").splitlines()
+    assert max(int(line.split(",")[0]) for line in lines[1:]) > 400

@@ -75,11 +75,17 @@ def test_default_score_aggregates_by_hash(src):
     assert "SortAggregate" not in plan
 
 
-def test_programs_broadcast_after_the_size_check(spark, src):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_building_the_programs_join_runs_no_job(spark, src):
+    spark.sparkContext.setJobGroup("programs-join", "building only")
     try:
-        plan = _plan(segments.membership_programs(src["memberships"], src["programs"], DEFAULT_CONFIG))
+        segments.membership_programs(src["memberships"], src["programs"])
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("programs-join")
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_default_score_looks_up_only_board_members(src):
+    """Contacts are filtered by the board roles, not joined as a whole."""
+    plan = _plan(scorecard.scores(src, DEFAULT_CONFIG))
+    assert "LeftSemi" in plan
+    assert not re.search(r"Aggregate\(keys?=\[contact_id#", plan)

@@ -107,7 +107,7 @@ def test_both_volunteer_extracts_agree(src):
 def test_sql_extracts_equal_dataframe_extracts(spark, src):
     sql = run_extracts(spark, src, CFG, names=(
         "contacts", "accounts", "board_members", "programs", "daf", "stock", "planned_gift",
-        "survey_response", "business_owner", "volunteers",
+        "survey_response", "business_owner",
     ), view_prefix="extract_")
     frames = {
         "contacts": segments.regional_contacts(src["contacts"], CFG),
@@ -119,7 +119,6 @@ def test_sql_extracts_equal_dataframe_extracts(spark, src):
         "planned_gift": segments.open_planned_gifts(src["opportunities"], CFG),
         "survey_response": segments.positive_survey_responses(src["form_submissions"], src["contacts"], CFG),
         "business_owner": segments.business_owner_contacts(src["contacts"], CFG),
-        "volunteers": segments.volunteer_memberships_sql(src["memberships"], src["programs"], src["contacts"], CFG),
     }
     for name, df in frames.items():
         assert sql[name].columns == df.columns, name

@@ -6,7 +6,9 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import glob
+import re
 import uuid
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from donorscore import schemas
 from donorscore.__main__ import main
 from donorscore.config import DEFAULT_CONFIG
+from donorscore.operators import segments
 from donorscore.sources import versions
-from donorscore.sources.export import read_latest_export, write_score_export
+from donorscore.sources.export import read_latest_export, read_score_export, write_score_export
 from donorscore.sources.jdbc import key_range_predicates, read_jdbc_table
 from donorscore.sources.snapshot import latest_snapshot, read_snapshot, snapshot_row_counts, write_snapshot
 from donorscore.sources.sql_extracts import EXTRACT_NAMES, extract_row_counts, run_extracts
@@ -54,7 +57,7 @@ def test_export_has_a_header_integer_scores_and_no_index(spark, tmp_path):
     scores = spark.createDataFrame([("A1", 25), ("A2", -15), ("A3", 0)], "account_id string, score int")
     path = write_score_export(scores, str(tmp_path / "export"), DEFAULT_CONFIG, single_file=True)
     lines = open(glob.glob(f"{path}/part-*.csv")[0], encoding="utf-8").read().splitlines()
-    assert lines[0] == "AccountId,Planned Giving Score"
+    assert lines[0] == "AccountId,Score"
     assert sorted(lines[1:]) == ["A1,25", "A2,-15", "A3,0"]
 
 
@@ -101,7 +104,7 @@ def test_snapshot_keeps_every_value(spark, tmp_path):
 
 
 def test_key_range_predicates_cover_every_key_once():
-    preds = key_range_predicates('"k"', ["m", "c", "m"])
+    preds = key_range_predicates('"k"', ["c", "m", "m"])
     assert preds == [
         "(\"k\" < 'c' OR \"k\" IS NULL)",
         "(\"k\" >= 'c' AND \"k\" < 'm')",
@@ -151,3 +154,30 @@ def test_snapshot_from_a_database_equals_the_sources(spark, sf0001, tmp_path):
     for name, df in src.items():
         assert back[name].schema.simpleString() == df.schema.simpleString(), name
         assert back[name].exceptAll(df).count() == 0 and df.exceptAll(back[name]).count() == 0, name
+
+
+def test_export_keeps_ids_as_they_are(spark, tmp_path):
+    # Made-up ids with outer spaces, and an empty one.
+    rows = [("A1 ", 1), (" A2", 2), ("", 3), ("A,4", 4), ('A"5', 5)]
+    path = write_score_export(spark.createDataFrame(rows, "account_id string, score int"), str(tmp_path / "scores"))
+    assert sorted(map(tuple, read_score_export(spark, path).collect())) == sorted(rows)
+
+
+def test_key_ranges_follow_the_database_order():
+    # Made-up ids, sorted as a database does that ignores case.
+    predicates = key_range_predicates("k", ["001a1", "001B7", "001c1"])
+    for key in ("0019z", "001A1", "001a5", "001b6", "001b7", "001C0", "001C1", "001d"):
+        def holds(predicate: str) -> bool:
+            tests = re.findall(r"k (>=|<) '([^']*)'", predicate)
+            return all(key.lower() >= v.lower() if op == ">=" else key.lower() < v.lower() for op, v in tests)
+
+        assert sum(map(holds, predicates)) == 1, key
+
+
+def test_exact_text_applies_to_the_sql_extracts(spark, sf0001):
+    sources, exact = read_sources(spark, sf0001), replace(DEFAULT_CONFIG, ignore_case=False)
+    extracts = run_extracts(spark, sources, exact, view_prefix="exact_")
+    board = segments.former_board_members(sources["affiliations"], sources["contacts"], exact)
+    assert sorted(map(str, extracts["board_members"].collect())) == sorted(map(str, board.collect()))
+    accounts = segments.eligible_accounts(sources["accounts"], exact)
+    assert extracts["accounts"].count() == accounts.count() < segments.eligible_accounts(sources["accounts"]).count()
