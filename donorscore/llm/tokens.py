@@ -18,7 +18,7 @@ from pathlib import Path
 
 ID_BYTES = 4
 # Pieces remembered per Python worker, about 200 bytes each; older ones make room.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 1_000_000
 
 # Between characters that are not white space, a single space or newline.
 _PIECE_STARTS = re.compile(r"(?<=\S)(?= \S)")
