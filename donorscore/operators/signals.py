@@ -45,8 +45,10 @@ def _points_when(cond: Column, points: int) -> Column:
     return F.when(cond, F.lit(points).cast("int"))
 
 
-def gift_signal_rows(opportunities: DataFrame, cfg: ScoreConfig, wanted: Iterable[str]) -> DataFrame:
-    """One row per gift of a wanted type with a known account: NULL or points per gift signal.
+def gift_signal_rows(
+    opportunities: DataFrame, cfg: ScoreConfig, wanted: Iterable[str], carry: Iterable[Column] = ()
+) -> DataFrame:
+    """One row per gift of a wanted type with a known account: NULL or points per gift signal, then ``carry``.
 
     The scan keeps only gifts of the wanted types (one normalized ``IN`` test per row); the
     per-signal tests then run in one projection, where the normalized gift type is computed once.
@@ -63,7 +65,7 @@ def gift_signal_rows(opportunities: DataFrame, cfg: ScoreConfig, wanted: Iterabl
     kept = opportunities.where(
         F.col("account_id").isNotNull() & in_texts(F.col("gift_type"), types, ignore_case=cfg.ignore_case)
     )
-    return kept.select("account_id", *[_points_when(tests[n][0], tests[n][1]).alias(n) for n in wanted])
+    return kept.select("account_id", *[_points_when(tests[n][0], tests[n][1]).alias(n) for n in wanted], *carry)
 
 
 def any_signal(names: Iterable[str]) -> Column:

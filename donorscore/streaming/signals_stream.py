@@ -1,21 +1,24 @@
 """Per-account signals kept current while source rows arrive.
 
-Both streams use Structured Streaming's own state: a streaming group-by on the account keeps the
-current signal per account in the state store, and each micro-batch writes the accounts it
-changed (update mode) to an append-only Parquet table through ``foreachBatch``. The checkpoint
-records which files were read and the state, so a restart after a stop resumes where it left
-off; a micro-batch replayed after a crash writes the same updates again, and because the
-per-account signal is a ``max`` or ``min``, reading the updates back with the same reduction
-gives the same result however often a batch was written. Repeated source rows (exact copies)
-change nothing for the same reason.
-
-The survey stream keeps its state per contact and resolves contacts to accounts only when the
-result is read, so micro-batches never shuffle the contacts table.
+Both streams use Structured Streaming's own state to pass every fact on once: that an account has a
+gift of a kind, or that a contact gave a positive answer. ``foreachBatch`` appends these facts to
+Parquet tables, so what is stored grows with the facts and not with the number of batches, and
+repeated source rows add nothing. Points are applied on reading: new weights hold for old facts.
+
+The checkpoint records which files were read, so a restart after a stop resumes where it left off.
+A micro-batch replayed after a crash appends the same facts again, which changes no result, since
+reading takes a ``max`` or ``min`` over them.
+
+Each batch of survey answers is written first and then looked up in the contacts, so Spark knows its
+size and need not shuffle the contacts table for a small batch.
+
+A stream never reads a file twice. A file that was replaced under its old name therefore stops the
+run with ``ReplacedFileError``; new rows must arrive as new files.
 
 There is no event-time watermark: a late row can still change its account's signal (a survey
-answer that arrives months later may carry the lowest submission id), so no state may expire.
-State holds one small row per account with a signal; on a cluster, use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk, not the JVM heap.
+answer that arrives months later may carry the lowest submission id), so no state may expire. On a
+cluster, use the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so state
+lives on local disk, not the JVM heap.
 """
 
 from __future__ import annotations
@@ -28,11 +31,21 @@ from pyspark.sql import functions as F
 
 from donorscore import schemas
 from donorscore.config import DEFAULT_CONFIG, ScoreConfig
+from donorscore.functions.text import contains_flag
 from donorscore.operators import segments, signals
-from donorscore.operators.rules import answer_points
 from donorscore.sources.tables import conform
 
-_PICK = "pick"
+# An account with very many gifts is remembered under this many keys, so no single task gets all of them.
+SPREAD = 16
+
+_GIFT_FACTS = "account_id string, signal string, batch_id long"
+_ANSWER_FACTS = "contact_id string, submission_id string, strong boolean"
+_ACCOUNT_ANSWERS = "account_id string, submission_id string, strong boolean, batch_id long"
+_FILES = "path string, modificationTime timestamp, length long"
+
+
+class ReplacedFileError(ValueError):
+    """A file that the stream has read was replaced by another one of the same name."""
 
 
 def stream_glob(path: str) -> str:
@@ -63,47 +76,53 @@ def read_stream(spark: SparkSession, path: str, source_name: str, max_files_per_
     return reader.parquet(stream_glob(path))
 
 
-def _append_updates(updates_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_path)
-
-    return write
-
-
-def run_to_end(updates: DataFrame, state_dir: str, query_name: str | None = None) -> None:
-    """Process everything available now, then stop; progress is kept under ``state_dir``."""
-    writer = (
-        updates.writeStream.outputMode("update")
+def _seen_files(spark: SparkSession, state_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(_FILES).parquet(f"{state_dir}/files")
+    except AnalysisException:  # the first run
+        return spark.createDataFrame([], _FILES)
+
+
+def run_to_end(
+    updates: DataFrame, source: str, state_dir: str, write: Callable[[DataFrame, int], None]
+) -> None:
+    """Process everything that has arrived at ``source``, then stop; progress is kept under ``state_dir``."""
+    spark = updates.sparkSession
+    # Without its content column, this format lists files and reads none.
+    arrived = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    seen = _seen_files(spark, state_dir)
+    before = seen.select("path", F.struct("modificationTime", "length").alias("before"))
+    replaced = arrived.join(before, "path").where(F.struct("modificationTime", "length") != F.col("before")).first()
+    if replaced:
+        raise ReplacedFileError(f"{replaced.path} was replaced after the stream had read it")
+    (
+        updates.writeStream.outputMode("append")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(_append_updates(f"{state_dir}/updates"))
+        .foreachBatch(write)
         .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer.start().awaitTermination()
-
-
-def _read_updates(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{state_dir}/updates")
+    arrived.join(seen, "path", "left_anti").write.mode("append").parquet(f"{state_dir}/files")
 
 
 # Gift signals ---------------------------------------------------------------------------------
 
 
 def gift_signal_updates(opportunities: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming per-account gift signals (NULL where not earned)."""
-    rows = signals.gift_signal_rows(opportunities, cfg, signals.GIFT_SIGNALS)
-    reduced = rows.groupBy("account_id").agg(*[F.max(c).alias(c) for c in signals.GIFT_SIGNALS])
-    return reduced.where(signals.any_signal(signals.GIFT_SIGNALS))
+    """Streaming ``(account_id, signal)``: each gift signal that an account has earned, when it is new."""
+    part = F.pmod(F.xxhash64("opportunity_id"), F.lit(SPREAD)).alias("part")
+    rows = signals.gift_signal_rows(opportunities, cfg, signals.GIFT_SIGNALS, carry=[part])
+    earned = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in signals.GIFT_SIGNALS]))
+    return rows.select("account_id", "part", F.explode(earned).alias("signal")).dropDuplicates().drop("part")
 
 
-def current_gift_signals(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_gift_signals(spark: SparkSession, state_dir: str, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """The gift signals as of the last processed batch: ``(account_id, 3 points)``, 0 when absent."""
-    schema = "account_id string, " + ", ".join(f"{c} int" for c in signals.GIFT_SIGNALS) + ", batch_id long"
-    updates = _read_updates(spark, state_dir, schema)
-    reduced = updates.groupBy("account_id").agg(*[F.max(c).alias(c) for c in signals.GIFT_SIGNALS])
-    reduced = reduced.where(signals.any_signal(signals.GIFT_SIGNALS))
-    return reduced.select("account_id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in signals.GIFT_SIGNALS])
+    facts = spark.read.schema(_GIFT_FACTS).parquet(f"{state_dir}/updates")
+    earned = [F.max(F.col("signal") == c) for c in signals.GIFT_SIGNALS]
+    points = [F.when(e, F.lit(getattr(cfg, c))).otherwise(0).cast("int").alias(c) for c, e in zip(signals.GIFT_SIGNALS, earned, strict=True)]
+    return facts.groupBy("account_id").agg(*points)
 
 
 def run_gift_signals_stream(
@@ -111,37 +130,50 @@ def run_gift_signals_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bring the gift signals up to date with every opportunity file that has arrived."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{state_dir}/updates")
+
     stream = read_stream(spark, opportunities_path, "opportunities", max_files_per_trigger)
-    run_to_end(gift_signal_updates(stream, cfg), state_dir)
-    return current_gift_signals(spark, state_dir)
+    run_to_end(gift_signal_updates(stream, cfg), opportunities_path, state_dir, write)
+    return current_gift_signals(spark, state_dir, cfg)
 
 
 # Survey points --------------------------------------------------------------------------------
 
 
-def survey_point_updates(form_submissions: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming per-contact pick of the positive answer with the lowest submission id.
+def positive_answer_updates(form_submissions: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Streaming ``(contact_id, submission_id, strong)``: each positive answer, when it is new."""
+    strong = contains_flag(F.col("answer"), cfg.survey_strong_text, ignore_case=False)
+    positive = form_submissions.where(segments.is_positive_response(cfg))
+    return positive.select("contact_id", "submission_id", strong.alias("strong")).dropDuplicates()
 
-    The stream never touches contacts: joining a large static table inside every micro-batch
-    would shuffle it again for each batch. Contacts are joined once, when the result is read.
-    """
-    positive = form_submissions.where(segments.is_positive_response(cfg)).select(
-        "contact_id", F.struct("submission_id", answer_points(cfg).alias("points")).alias(_PICK)
-    )
-    return positive.groupBy("contact_id").agg(F.min(_PICK).alias(_PICK))
+
+def _with_accounts(answers: DataFrame, contacts: DataFrame) -> DataFrame:
+    people = contacts.where(F.col("account_id").isNotNull()).select("contact_id", "account_id")
+    return answers.join(people, "contact_id").select("account_id", "submission_id", "strong")
+
+
+def _first_answer_points(answers: DataFrame, cfg: ScoreConfig) -> DataFrame:
+    first = answers.groupBy("account_id").agg(F.min(F.struct("submission_id", "strong")).alias("first"))
+    points = F.when(F.col("first.strong"), F.lit(cfg.survey_strong_points)).otherwise(F.lit(cfg.survey_other_points))
+    return first.select("account_id", points.cast("int").alias("points"))
 
 
-def current_survey_points(spark: SparkSession, state_dir: str, contacts: DataFrame) -> DataFrame:
-    """Survey points as of the last processed batch: ``(account_id, points)``.
+def arrived_survey_points(spark: SparkSession, state_dir: str, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``(account_id, points)`` from the account rows that the batches wrote, without the contacts table.
 
-    Per-contact picks are resolved to accounts through ``contacts`` here, so a contact moved to
-    another account counts for its current account.
+    An answer counts for the account its contact had when the answer arrived.
     """
-    schema = f"contact_id string, {_PICK} struct<submission_id: string, points: int>, batch_id long"
-    picks = _read_updates(spark, state_dir, schema).groupBy("contact_id").agg(F.min(_PICK).alias(_PICK))
-    people = contacts.where(F.col("account_id").isNotNull()).select("contact_id", "account_id")
-    per_account = picks.join(people, "contact_id", "inner").groupBy("account_id").agg(F.min(_PICK).alias(_PICK))
-    return per_account.select("account_id", F.col(f"{_PICK}.points").cast("int").alias("points"))
+    return _first_answer_points(spark.read.schema(_ACCOUNT_ANSWERS).parquet(f"{state_dir}/updates"), cfg)
+
+
+def current_survey_points(
+    spark: SparkSession, state_dir: str, contacts: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """``(account_id, points)`` as of the last processed batch and by the accounts that ``contacts`` names now."""
+    answers = spark.read.schema(_ANSWER_FACTS).option("recursiveFileLookup", True).parquet(f"{state_dir}/answers")
+    return _first_answer_points(_with_accounts(answers, contacts), cfg)
 
 
 def run_survey_points_stream(
@@ -149,6 +181,13 @@ def run_survey_points_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bring the survey points up to date with every form-submission file that has arrived."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{state_dir}/answers/{batch_id}"
+        batch.write.mode("append").parquet(path)
+        found = _with_accounts(spark.read.schema(_ANSWER_FACTS).parquet(path), contacts)
+        found.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{state_dir}/updates")
+
     stream = read_stream(spark, submissions_path, "form_submissions", max_files_per_trigger)
-    run_to_end(survey_point_updates(stream, cfg), state_dir)
-    return current_survey_points(spark, state_dir, contacts)
+    run_to_end(positive_answer_updates(stream, cfg), submissions_path, state_dir, write)
+    return current_survey_points(spark, state_dir, contacts, cfg)
