@@ -37,13 +37,8 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def score_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """``(account_id, previous_score, score)`` for accounts whose score is new, gone or different.
+    """The rows of ``current`` whose account is new or had another score in ``previous``.
 
-    A full outer join on the account; an account missing on one side has NULL there. Unchanged
-    accounts are left out, so only changed scores need to be sent back to the CRM.
+    Only these need to be sent back to the CRM. Accounts that are no longer scored give no row.
     """
-    old = previous.select("account_id", F.col("score").alias("previous_score"))
-    joined = current.select("account_id", "score").join(old, "account_id", "full_outer")
-    return joined.where(~F.col("score").eqNullSafe(F.col("previous_score"))).select(
-        "account_id", "previous_score", "score"
-    )
+    return current.select("account_id", "score").join(previous, ["account_id", "score"], "left_anti")

@@ -107,6 +107,9 @@ FORM_SUBMISSIONS = _struct(
     ("loaded_at", TS),
 )
 
+# The previous score export, as the CRM holds it.
+PUBLISHED_SCORES = T.StructType([T.StructField("account_id", T.StringType()), T.StructField("score", T.IntegerType())])
+
 SOURCES: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "contacts": CONTACTS,

@@ -40,11 +40,13 @@ def test_value_counts_keeps_null(spark):
     assert sorted(value_counts(df, "score").collect(), key=repr) == sorted([(1, 2), (None, 1), (3, 1)], key=repr)
 
 
-def test_score_changes_lists_new_gone_and_changed(spark):
-    current = spark.createDataFrame([("A1", 10), ("A2", 5), ("A4", 0)], "account_id string, score int")
-    previous = spark.createDataFrame([("A1", 10), ("A2", 7), ("A3", 3)], "account_id string, score int")
-    got = {tuple(r) for r in score_changes(current, previous).collect()}
-    assert got == {("A2", 7, 5), ("A3", 3, None), ("A4", None, 0)}
+def test_score_changes_lists_new_and_changed(spark):
+    current = spark.createDataFrame([("A1", 5), ("A2", 7), ("A3", 9)], "account_id string, score int")
+    previous = spark.createDataFrame([("A1", 5), ("A2", 6), ("A4", 1)], "account_id string, score int")
+    assert {tuple(r) for r in score_changes(current, previous).collect()} == {("A2", 7), ("A3", 9)}
+    assert score_changes(current, current).collect() == []
+    assert score_changes(current, previous.limit(0)).count() == 3
+
 
 
 def test_score_command_writes_changes_since_the_last_export(spark, sf0001, tmp_path):
