@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscore.llm.tables import WORD_GAPS, read_table, text_words, written
+from donorscore.llm.tables import WORD_GAPS, read_table, text_words
+from donorscore.sources.scratch import written
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from donorscore.llm.tables import read_table, text_words, written
+from donorscore.llm.tables import read_table, text_words
+from donorscore.sources.scratch import written
 
 DEFAULT_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5

@@ -1,14 +1,10 @@
-"""Reading corpus tables and keeping intermediate results in the shared work folder."""
+"""Reading corpus tables and their words."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscore.session import work_dir
-
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD_GAPS = r"[\x20\x09-\x0D]+"
 
@@ -18,22 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path no earlier run has used, under the folder that driver and executors share."""
-    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def written(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    Later steps then start from files that outlive any executor, and every one of them sees the
-    same rows.
-    """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def text_words(text: Column) -> Column:
     """The words of a text as an array; an empty array for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAPS), "")

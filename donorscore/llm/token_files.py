@@ -30,8 +30,9 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from donorscore.llm.binary_files import read_binary_files, write_binary_files
-from donorscore.llm.tables import new_folder, read_table
+from donorscore.llm.tables import read_table
 from donorscore.llm.tokens import id_bytes, read_tokenizer, text_encoder, tokenizer_path
+from donorscore.sources.scratch import new_folder
 
 END_OF_DOCUMENT = 2
 BLOCK = 256

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorscore.llm.binary_files import read_binary_files, write_binary_files
-from donorscore.llm.tables import new_folder, read_table
+from donorscore.llm.tables import read_table
+from donorscore.sources.scratch import new_folder
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 20_000
