@@ -86,8 +86,10 @@ def best_branches(messages: DataFrame, branches: int = 1, score: Column | None =
     rank = F.row_number().over(W.partitionBy("tree").orderBy(F.desc("total"), "message_id"))
     path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", "message_id")
     for step_up in steps:
-        ancestors = path.join(step_up.where("above IS NOT NULL"), ["tree", "message_id"]).select("tree", "branch", F.col("above").alias("message_id"))
-        path = path.union(ancestors)
+        # Every message found so far brings in its ancestor; one join and no union keep the plan short.
+        higher = step_up.where("above IS NOT NULL").select("tree", "message_id", "above")
+        both = F.array_compact(F.array("message_id", "above"))
+        path = path.join(higher, ["tree", "message_id"], "left").select("tree", "branch", F.explode(both).alias("message_id"))
     return (
         path.join(messages, ["tree", "message_id"])
         .join(step.select("tree", "message_id", "depth"), ["tree", "message_id"])
