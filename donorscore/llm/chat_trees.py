@@ -85,8 +85,9 @@ def best_branches(messages: DataFrame, branches: int = 1, score: Column | None =
     leaves = step.where("above IS NULL").join(answered, ["tree", "message_id"], "left_anti")
     rank = F.row_number().over(W.partitionBy("tree").orderBy(F.desc("total"), "message_id"))
     path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", "message_id")
-    for step_up in steps:
-        # Every message found so far brings in its ancestor; one join and no union keep the plan short.
+    # Every message found so far brings in its ancestor. The longest steps come first, while only the
+    # leaves are there to take them, and any distance is one sum of steps, so no message is found twice.
+    for step_up in reversed(steps):
         higher = step_up.where("above IS NOT NULL").select("tree", "message_id", "above")
         both = F.array_compact(F.array("message_id", "above"))
         path = path.join(higher, ["tree", "message_id"], "left").select("tree", "branch", F.explode(both).alias("message_id"))
