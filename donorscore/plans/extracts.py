@@ -81,7 +81,7 @@ FROM memberships m LEFT JOIN programs p ON m.program_id = p.program_id
 def cte_subquery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every membership with its program's details: the named intermediate of the programs extract."""
     rows = segments.membership_programs(
-        read_source(spark, source_dir, "memberships"), read_source(spark, source_dir, "programs"), CFG
+        read_source(spark, source_dir, "memberships"), read_source(spark, source_dir, "programs")
     )
     return rows.select(*schemas.MEMBERSHIP_PROGRAM_COLUMNS)
 
@@ -174,7 +174,7 @@ LEFT JOIN contacts c ON m.contact_id = c.contact_id
 def join_left_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each membership with its program name and its contact's account."""
     rows = segments.membership_programs(
-        read_source(spark, source_dir, "memberships"), read_source(spark, source_dir, "programs"), CFG
+        read_source(spark, source_dir, "memberships"), read_source(spark, source_dir, "programs")
     ).select("member_id", "contact_id", "program_name")
     contacts = read_source(spark, source_dir, "contacts")
     found = left_lookup(rows, contacts, "contact_id", "contact_id", {"account_id": "account_id"}, spread_by="member_id")
