@@ -9,7 +9,9 @@ more; documents that links connect form one group, of which one stays.
    256 min-hashes that separate tables would take. Two sets with similarity 0.8 miss each other in
    all 64 with a chance of 1 in 1,800, and far less above.
 3. In every table, all sets of a key are paired with the smallest of them, never with each other. The
-   pairs whose min-hashes agree well enough make up candidate groups.
+   pairs whose min-hashes agree well enough make up candidate groups. A key holds sets of similar size
+   only: where many documents share a passage, a much longer one would agree with none of the short
+   ones and keep them apart. Each set is in two bands of sizes, so linked sets always have one in common.
 4. Candidate groups are compared on their full shingle sets, all against all, in blocks of a few
    hundred documents. Only links that hold the groups together leave a block.
 
@@ -22,6 +24,7 @@ count as linked.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -115,20 +118,22 @@ def _candidates(sets: DataFrame, similar_percent: int) -> DataFrame:
     pair = lambda first, k: F.xxhash64(F.lit(k), F.get("signature", F.lit(first + 2 * k)), F.get("signature", F.lit(first + 2 * k + 1)))
     left = F.array(*[pair(0, k) for k in range(PAIRS_OF_HASHES)])
     right = F.array(*[pair(2 * PAIRS_OF_HASHES, k) for k in range(PAIRS_OF_HASHES)])
+    # A band is a little wider than the sizes of linked sets can differ, so these are in the same or the next one.
+    band = F.floor(F.log("n_shingles") / math.log(101 / similar_percent))
     keys = (
-        sets.select("doc_id", F.explode(left).alias("left"), right.alias("right"))
-        .select("doc_id", "left", F.explode("right").alias("right"))
-        .select("doc_id", F.xxhash64("left", "right").alias("key"))
+        sets.select("doc_id", F.explode(left).alias("left"), right.alias("right"), F.array(band, band + 1).alias("bands"))
+        .select("doc_id", "left", "bands", F.explode("right").alias("right"))
+        .select("doc_id", "left", "right", F.explode("bands").alias("band"))
+        .select("doc_id", F.xxhash64("left", "right", "band").alias("key"))
     )
     smallest = keys.groupBy("key").agg(F.min("doc_id").alias("other"), F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
     pairs = keys.join(smallest, "key").where("doc_id <> other").select("doc_id", "other").distinct()
-    own = sets.select("doc_id", "n_shingles", "signature")
-    others = sets.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("n_other"), F.col("signature").alias("signature_other"))
+    own = sets.select("doc_id", "signature")
+    others = sets.select(F.col("doc_id").alias("other"), F.col("signature").alias("signature_other"))
     agreeing = F.size(F.filter(F.arrays_zip("signature", "signature_other"), lambda x: x["signature"] == x["signature_other"]))
     return (
         pairs.join(own, "doc_id")
         .join(others, "other")
-        .where(100 * F.least("n_shingles", "n_other") >= similar_percent * F.greatest("n_shingles", "n_other"))
         .where(agreeing >= MIN_AGREEING)
         .select("doc_id", "other")
     )

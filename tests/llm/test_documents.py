@@ -138,6 +138,15 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_longer_pages_with_the_same_passage(spark):
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    passage = words("shared", 63)
+    texts = [f"{passage} {words(f'long{i}', 30)}" for i in range(400)] + [f"{passage} {words(f'short{i}', 4)}" for i in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(docs, shingle_words=4).collect()}
+    assert found == {i: min(i, 400) for i in range(402)}
+
+
 def test_blocks_compare_all_pairs():
     random.seed(6)
     sets = [np.unique(np.array([random.randrange(60) for _ in range(40)], dtype=np.uint64)) for _ in range(40)]
