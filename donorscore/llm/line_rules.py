@@ -19,9 +19,8 @@ from donorscore.sources.scratch import written
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-# A line is boilerplate from this many different texts of a host on, if also in this share of them.
+# A line is boilerplate from this many different texts of a host on, however many the host has.
 MIN_LINE_DOCUMENTS = 10
-MIN_LINE_SHARE = 0.01
 # A document is rejected when boilerplate makes up more than this share of its words.
 MAX_REMOVED_SHARE = 0.5
 
@@ -102,15 +101,10 @@ def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column:
         .agg(F.sum("words").alias("words")),
         "text-lines",
     )
-    host_texts = (
-        docs.select(_host_key(host_column), _text_key(text_column)).distinct().groupBy("host_key").agg(F.count(F.lit(1)).alias("host_texts"))
-    )
     frequent = (
         text_lines.groupBy("host_key", "line_hash")
         .agg(F.count(F.lit(1)).alias("line_texts"))
         .where(F.col("line_texts") >= MIN_LINE_DOCUMENTS)
-        .join(host_texts, "host_key")
-        .where(F.col("line_texts") >= MIN_LINE_SHARE * F.col("host_texts"))
         .select("host_key", "line_hash")
     )
     return (

@@ -74,6 +74,16 @@ def test_boilerplate_lines_deplete_documents(spark):
     assert all(cleaned[i] == own[i] for i in range(30)) and cleaned[100] == notice
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    notice = "read our cookie notice and accept all of it before you go on to the page"
+    rows = []
+    for host, texts in (("small", 30), ("large", 3000)):
+        rows += [(f"{host}{i}", (f"{notice}\n" if i < 20 else "") + " ".join(f"w{i}x{k}" for k in range(12)), host) for i in range(texts)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    dropped = {r.doc_id for r in line_rules.judge_documents(docs).where("NOT kept").collect()}
+    assert dropped == {f"{host}{i}" for host in ("small", "large") for i in range(20)}
+
+
 def test_mix_meets_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = source_mix.plan_mix(docs, source_mix.word_count()).select("doc_id", "source", "size", "source_size", "target", "taken").collect()
