@@ -1,7 +1,7 @@
 """URL filters: allow and block rules by host and path, and wildcard patterns behind them.
 
-All rules run at once over every url, as one bit-parallel automaton. Each rule is a wildcard pattern
-over ``host/path``; its characters take one bit each in a row of 64-bit words. A step shifts the
+All rules run at once over every url, as bit-parallel automata. Each rule is a wildcard pattern for
+the host and one for the path; its characters take one bit each in a row of 64-bit words. A step shifts the
 bits of all patterns by one character and keeps those whose next character fits (Shift-And); a bit
 in front of a ``*`` stays set. The steps run over a batch of urls side by side.
 
@@ -123,19 +123,19 @@ def judge_urls(
     ranked = sorted(rules, key=lambda rule: (-len(rule[1]), rule[0] != "block"))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A rule's host may follow the start of the url or any subdomain.
-        matcher = WildcardMatcher([f"{sub}{rule}*" for _, rule in ranked for sub in ("", "*.")] + list(patterns))
+        # A rule's host and path are matched apart, so that "*." runs over subdomains only and never into the path.
+        parts = [rule.partition("/") for _, rule in ranked]
+        match_hosts = WildcardMatcher([f"{sub}{host}" for host, _, _ in parts for sub in ("", "*.")])
+        match_paths = WildcardMatcher([f"{slash}{path}*" for _, slash, path in parts])
+        match_patterns = WildcardMatcher(list(patterns))
         for batch in batches:
             for k in range(0, len(batch), URLS_AT_ONCE):
                 part = batch.iloc[k : k + URLS_AT_ONCE]
                 split = [split_url(url) for url in part["url"]]
-                matches = matcher([host + path for host, path in split])
-                # "*." may only run over the host: a dot in the path is no subdomain.
-                fits = matches[:, : 2 * len(ranked)].reshape(len(split), len(ranked), 2).any(axis=2)
-                for row, rule in zip(*np.nonzero(fits), strict=True):
-                    fits[row, rule] = _host_fits(split[row][0], ranked[rule][1].partition("/")[0])
+                hosts = match_hosts([host for host, _ in split]).reshape(len(split), len(ranked), 2).any(axis=2)
+                fits = hosts & match_paths([path for _, path in split])
                 first = np.where(fits.any(axis=1), fits.argmax(axis=1), -1)
-                blocked = matches[:, 2 * len(ranked) :].any(axis=1)
+                blocked = match_patterns([host + path for host, path in split]).any(axis=1)
                 yield pd.DataFrame(
                     {
                         "page_id": part["page_id"],
@@ -152,10 +152,6 @@ def judge_urls(
     ).withColumn("page_id", F.col("page_id").cast(id_type))
 
 
-def _host_fits(host: str, rule_host: str) -> bool:
-    return host == rule_host or host.endswith(f".{rule_host}")
-
-
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The verdict of the default rules and patterns on every page's url."""
     return judge_urls(read_table(spark, source_dir, "pages"))

@@ -133,10 +133,10 @@ def test_wildcards_match_like_fnmatch():
 
 
 def test_url_verdicts(spark):
-    urls = ["http://Example.ORG/es/x", "http://x.example.org/en/12?q", "http://aexample.org/es/", "http://a.com/x.org/", "http://b.com/login?x", "http://c.org", "no url", None]
+    urls = ["http://Example.ORG/es/x", "http://x.example.org/en/12?q", "http://aexample.org/es/", "http://a.com/x.org/", "http://b.com/login?x", "http://c.org", "no url", None, "https://web.example.org/en/9/x.example.org/es/"]
     rows = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in rows] == [
-        ("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow"), (None, "allow"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"),
+        ("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow"), (None, "allow"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"), ("org/", "allow"),
     ]
 
 
