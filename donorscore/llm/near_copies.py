@@ -8,12 +8,15 @@ more; documents that links connect form one group, of which one stays.
    with every pair of the second gives a key: 64 hash tables of 4 hashes each from an eighth of the
    256 min-hashes that separate tables would take. Two sets with similarity 0.8 miss each other in
    all 64 with a chance of 1 in 1,800, and far less above.
-3. In every table, all sets of a key are paired with the smallest of them, never with each other. The
-   pairs whose min-hashes agree well enough make up candidate groups. A key holds sets of similar size
-   only: where many documents share a passage, a much longer one would agree with none of the short
-   ones and keep them apart. Each set is in two bands of sizes, so linked sets always have one in common.
-4. Candidate groups are compared on their full shingle sets, all against all, in blocks of a few
-   hundred documents. Only links that hold the groups together leave a block.
+3. Sets that share a key may be near copies. The tables are worked through in three rounds, and what
+   shares a key becomes one candidate group after each, so later rounds only add what joins two groups.
+4. Candidate groups are compared on their full shingle sets, in blocks of a few hundred documents. A few
+   pivots of a large group stand in each of its blocks, which joins a group of true copies at once.
+5. Many documents that share only a passage also make a large group, but few links. Two sets with
+   similarity 0.8 share one of the first ``n - ceil(0.8 n) + 1`` shingles in any fixed order. With those
+   that several pivots have put last, a passage that doesn't fill most of a document brings nobody
+   together. Only documents that still meet are compared further, those outside the largest part of
+   their group with all others.
 
 Words are compared without regard to the case of A-Z. A document with fewer words than a shingle has
 its whole word sequence as the one shingle. Texts without words (and null texts) have none and are
@@ -24,13 +27,12 @@ count as linked.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorscore.llm.tables import read_table
@@ -41,11 +43,15 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 PAIRS_OF_HASHES = 8
 MIN_HASHES = 4 * PAIRS_OF_HASHES
-# At similarity 0.8, fewer agreeing min-hashes have a chance of about one in a million.
-MIN_AGREEING = 15
+# The tables of each round, as pairs of a hash pair of the first and one of the second collection.
+_DIAGONAL = [(k, k) for k in range(PAIRS_OF_HASHES)]
+ROUNDS = [_DIAGONAL[:1], _DIAGONAL[1:], [(i, j) for i in range(PAIRS_OF_HASHES) for j in range(PAIRS_OF_HASHES) if i != j]]
+# Documents and shingles in a block, on average, and documents that stand in each block of their group.
 BLOCK_DOCUMENTS = 512
+BLOCK_SHINGLES = 500_000
+PIVOTS = 16
 # Words whose hashes a Python worker remembers, and matrix columns handled at once.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 COLUMNS_AT_ONCE = 4096
 
 _random = np.random.default_rng(8)
@@ -113,30 +119,30 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, similar_percent: int) -> DataFrame:
-    """Pairs ``(doc_id, other)`` of sets that share a table key with ``other``, the key's smallest."""
+def _candidate_groups(sets: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, group`` of every set; ``group`` is the smallest id that shared table keys lead to."""
     pair = lambda first, k: F.xxhash64(F.lit(k), F.get("signature", F.lit(first + 2 * k)), F.get("signature", F.lit(first + 2 * k + 1)))
-    left = F.array(*[pair(0, k) for k in range(PAIRS_OF_HASHES)])
-    right = F.array(*[pair(2 * PAIRS_OF_HASHES, k) for k in range(PAIRS_OF_HASHES)])
-    # A band is a little wider than the sizes of linked sets can differ, so these are in the same or the next one.
-    band = F.floor(F.log("n_shingles") / math.log(101 / similar_percent))
-    keys = (
-        sets.select("doc_id", F.explode(left).alias("left"), right.alias("right"), F.array(band, band + 1).alias("bands"))
-        .select("doc_id", "left", "bands", F.explode("right").alias("right"))
-        .select("doc_id", "left", "right", F.explode("bands").alias("band"))
-        .select("doc_id", F.xxhash64("left", "right", "band").alias("key"))
-    )
-    smallest = keys.groupBy("key").agg(F.min("doc_id").alias("other"), F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
-    pairs = keys.join(smallest, "key").where("doc_id <> other").select("doc_id", "other").distinct()
-    own = sets.select("doc_id", "signature")
-    others = sets.select(F.col("doc_id").alias("other"), F.col("signature").alias("signature_other"))
-    agreeing = F.size(F.filter(F.arrays_zip("signature", "signature_other"), lambda x: x["signature"] == x["signature_other"]))
-    return (
-        pairs.join(own, "doc_id")
-        .join(others, "other")
-        .where(agreeing >= MIN_AGREEING)
-        .select("doc_id", "other")
+    groups = sets.select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("group"),
+        F.array(*[pair(0, k) for k in range(PAIRS_OF_HASHES)]).alias("left"),
+        F.array(*[pair(2 * PAIRS_OF_HASHES, k) for k in range(PAIRS_OF_HASHES)]).alias("right"),
     )
+    for tables in ROUNDS:
+        keys = groups.select("group", F.explode(F.array(*[F.xxhash64(F.get("left", F.lit(i)), F.get("right", F.lit(j))) for i, j in tables])).alias("key"))
+        groups = written(_merged(groups, _shared(keys, "key")), "candidates")
+    return groups.select("doc_id", "n_shingles", "group")
+
+
+def _shared(keys: DataFrame, *columns: str) -> DataFrame:
+    """Links ``(group, lowest)`` between the groups that share a key, each with the lowest one of the key."""
+    lowest = keys.groupBy(*columns).agg(F.min("group").alias("lowest"), F.max("group").alias("highest")).where("lowest < highest").drop("highest")
+    return keys.join(written(lowest, "shared-keys"), list(columns)).where("group <> lowest").select("group", "lowest").distinct()
+
+
+def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows with linked groups made one."""
+    merged = connected_components(links).withColumnRenamed("node", "group")
+    return rows.join(merged, "group", "left").withColumn("group", F.coalesce("component", "group")).select(*rows.columns)
 
 
 def linked_sets(sets: list[np.ndarray], similar_percent: int) -> np.ndarray:
@@ -166,48 +172,130 @@ def linked_sets(sets: list[np.ndarray], similar_percent: int) -> np.ndarray:
         first = nearer
 
 
-def _confirmed(docs: DataFrame, groups: DataFrame, size: int, similar_percent: int) -> DataFrame:
-    """Links ``(doc_id, other)`` that connect what full shingle sets connect inside each candidate group."""
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    # Every two blocks of a group meet once; a group of one block stays by itself.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    members = (
-        groups.withColumnRenamed("node", "doc_id")
-        .join(blocks, "component")
-        .withColumn("own", own)
-        .withColumn("block", F.explode(others))
-        .select("doc_id", F.xxhash64("component", F.least("own", "block"), F.greatest("own", "block")).alias("meeting"))
-    )
+def _first_shingles(sets: list[np.ndarray], pivots: list[np.ndarray], similar_percent: int) -> list[np.ndarray]:
+    """Of each set as many shingles as two linked sets must share one of, those that several pivots have last."""
+    common, found_in = np.unique(np.concatenate(pivots), return_counts=True) if pivots else (np.empty(0, dtype=np.uint64), np.empty(0))
+    common, found_in = common[found_in > 1], found_in[found_in > 1]
+    first = []
+    for own in sets:
+        at = np.minimum(np.searchsorted(common, own), max(len(common) - 1, 0))
+        times = np.where(common[at] == own, found_in[at], 0) if len(common) else np.zeros(len(own))
+        # Rounded up: ceil(n * percent / 100) shingles at least are in both sets.
+        most = len(own) + (-len(own) * similar_percent) // 100 + 1
+        first.append(own[np.lexsort((own, times))[:most]])
+    return first
+
+
+def _compared(docs: DataFrame, members: DataFrame, size: int, similar_percent: int) -> DataFrame:
+    """Links ``(doc_id, other)`` that connect what full shingle sets connect inside each ``meeting``.
+
+    ``members`` has ``doc_id, meeting, group, pivot, home``. Documents of a group with pivots also give a row
+    ``(doc_id, group, first)`` with their first shingles, in the meeting that is their ``home``.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        meeting, ids, sets = None, [], []
+        meeting, rows, sets = None, [], []
 
-        def links() -> pd.DataFrame:
-            first = linked_sets(sets, similar_percent)
-            return pd.DataFrame([(ids[k], ids[f]) for k, f in enumerate(first) if f != k], columns=["doc_id", "other"], dtype="str")
+        def found() -> pd.DataFrame:
+            joined = linked_sets(sets, similar_percent)
+            out = [(rows[k].doc_id, rows[f].doc_id, None, None) for k, f in enumerate(joined) if f != k]
+            if rows[0].pivot is not None:
+                pivots = [own for row, own in zip(rows, sets, strict=True) if row.pivot]
+                first = _first_shingles(sets, pivots, similar_percent)
+                out += [(row.doc_id, None, row.group, own.view(np.int64)) for row, own in zip(rows, first, strict=True) if row.home]
+            return pd.DataFrame(out, columns=["doc_id", "other", "group", "first"], dtype="object")
 
         for batch in batches:
-            for doc_id, text, key in zip(batch["doc_id"], batch["text"], batch["meeting"], strict=True):
-                if key != meeting and len(ids) > 1:
-                    yield links()
-                if key != meeting:
-                    meeting, ids, sets = key, [], []
-                ids.append(doc_id)
-                sets.append(shingles(text, size))
-        if len(ids) > 1:
-            yield links()
+            for row in batch.itertuples(index=False):
+                if row.meeting != meeting:
+                    if rows:
+                        yield found()
+                    meeting, rows, sets = row.meeting, [], []
+                sets.append(shingles(row.text, size))
+                rows.append(row._replace(text=None))
+        if rows:
+            yield found()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     # The members grow with the corpus, so they are merged with the texts and never broadcast.
-    return (
+    found = (
         docs.join(members.hint("merge"), "doc_id")
         .repartition("meeting")
         .sortWithinPartitions("meeting")
-        .select(F.col("doc_id").cast("string"), "text", "meeting")
-        .mapInPandas(compare, "doc_id string, other string")
-        .select(F.col("doc_id").cast(id_type), F.col("other").cast(id_type))
+        .select(F.col("doc_id").cast("string"), "text", "meeting", F.col("group").cast("string"), "pivot", "home")
+        .mapInPandas(compare, "doc_id string, other string, group string, first array<bigint>")
+        .withColumns({name: F.col(name).cast(id_type) for name in ("doc_id", "other", "group")})
+    )
+    return written(found, "compared")
+
+
+def _blocks(documents: str, n_shingles: str, parts: int = 1) -> Column:
+    """Number of blocks that keeps both documents and shingles of a block within bounds."""
+    return F.ceil(F.greatest(F.col(documents) * parts / BLOCK_DOCUMENTS, F.col(n_shingles) * parts / BLOCK_SHINGLES)).cast("int")
+
+
+def _dealt(blocks: str) -> Column:
+    """A document's block, from its id."""
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def _first_meetings(groups: DataFrame) -> DataFrame:
+    """Every document of a candidate group in one block, and a few pivots of a large group in all its blocks."""
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("documents"), F.sum("n_shingles").alias("shingles")).where("documents > 1")
+    sizes = written(sizes.withColumn("blocks", _blocks("documents", "shingles")), "group-sizes")
+    own = _dealt("blocks")
+    pivot = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("documents")) < PIVOTS)
+    return (
+        groups.join(sizes, "group")
+        .withColumns({"own": own, "pivot": pivot})
+        .withColumn("block", F.explode(F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))))
+        .select("doc_id", "group", "pivot", (F.col("own") == F.col("block")).alias("home"), F.xxhash64("group", "block").alias("meeting"))
+    )
+
+
+def _further_meetings(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks of the documents that are not linked yet but share one of their first shingles.
+
+    In each group of such documents, the largest linked part is compared with the rest, not with itself.
+    """
+    linked = connected_components(found.where("other IS NOT NULL").select("doc_id", "other")).withColumnRenamed("node", "doc_id")
+    parts = found.where("first IS NOT NULL").join(linked, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    parts = written(parts.select("doc_id", F.col("part").alias("group"), F.col("group").alias("candidates"), "first"), "linked-parts")
+    links = _shared(parts.select("group", "candidates", F.explode("first").alias("shingle")).distinct(), "candidates", "shingle")
+    met = connected_components(links).select(F.col("node").alias("part"), F.col("component").alias("meets"))
+    members = parts.select("doc_id", F.col("group").alias("part")).join(groups.select("doc_id", "n_shingles"), "doc_id").join(met, "part")
+    sizes = members.groupBy("meets", "part").agg(F.count(F.lit(1)).alias("documents"), F.sum("n_shingles").alias("shingles"))
+    total = sizes.groupBy("meets").agg(
+        F.max_by(F.struct("part", "documents", "shingles"), F.struct("documents", "part")).alias("largest"),
+        F.sum("documents").alias("documents"), F.sum("shingles").alias("shingles"),
     )
+    total = total.select(
+        "meets", F.col("largest.part").alias("largest"), F.col("largest.documents").alias("d"), F.col("largest.shingles").alias("s"),
+        (F.col("documents") - F.col("largest.documents")).alias("rest_d"), (F.col("shingles") - F.col("largest.shingles")).alias("rest_s"),
+    )
+    total = written(total.select("meets", "largest", _blocks("d", "s", 2).alias("blocks"), _blocks("rest_d", "rest_s", 2).alias("rest_blocks")), "part-sizes")
+    in_largest = F.col("part") == F.col("largest")
+    own = F.when(in_largest, F.col("rest_blocks") + _dealt("blocks")).otherwise(_dealt("rest_blocks"))
+    all_blocks = F.sequence(F.lit(0), F.col("rest_blocks") + F.col("blocks") - 1)
+    others = F.when(in_largest, F.sequence(F.lit(0), F.col("rest_blocks") - 1)).otherwise(F.array_remove(all_blocks, F.col("own")))
+    return (
+        members.join(total, "meets")
+        .withColumn("own", own)
+        .withColumn("block", F.explode(others))
+        .select(
+            "doc_id", F.col("meets").alias("group"), F.lit(None).cast("boolean").alias("pivot"), F.lit(False).alias("home"),
+            F.xxhash64("meets", F.least("own", "block"), F.greatest("own", "block")).alias("meeting"),
+        )
+    )
+
+
+def _confirmed(docs: DataFrame, groups: DataFrame, size: int, similar_percent: int) -> DataFrame:
+    """Links ``(doc_id, other)`` that connect what full shingle sets connect inside each candidate group."""
+    found = _compared(docs, _first_meetings(groups), size, similar_percent)
+    links = found.where("other IS NOT NULL").select("doc_id", "other")
+    if found.where("first IS NOT NULL").isEmpty():
+        return links
+    return links.union(_compared(docs, _further_meetings(groups, found), size, similar_percent).select("doc_id", "other"))
 
 
 def near_copies(
@@ -227,8 +315,7 @@ def near_copies(
     sets = written(
         sketches.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")), "shingle-sets"
     )
-    groups = connected_components(_candidates(sets, similar_percent))
-    components = connected_components(_confirmed(docs, groups, shingle_words, similar_percent))
+    components = connected_components(_confirmed(docs, _candidate_groups(sets), shingle_words, similar_percent))
     firsts = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("first_id")
     )

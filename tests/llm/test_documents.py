@@ -131,7 +131,9 @@ def near_groups(texts, size, percent):
     return group, [len(s) for s in sets]
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 8])
+def test_near_copies_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", block)
     random.seed(5)
     base = [[f"b{b}w{random.randrange(400)}" for _ in range(120)] for b in range(6)]
     texts = list(ODD_TEXTS)
@@ -157,6 +159,23 @@ def test_near_copies_are_found_among_longer_pages_with_the_same_passage(spark):
     assert found == {i: min(i, 400) for i in range(402)}
 
 
+def test_texts_compared_keep_pace_with_documents_that_share_a_passage(spark, monkeypatch):
+    """Unrelated pages with 70 of 100 shingles in common make one large group, and near copies stand among them."""
+    monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", 64)
+    compared = []
+    count = near_copies._compared
+    monkeypatch.setattr(near_copies, "_compared", lambda docs, members, *rest: (compared.append(members.count()), count(docs, members, *rest))[1])
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    passage = words("shared", 73)
+    for n in (600, 2400):
+        compared.clear()
+        texts = [f"{passage} {words(f'own{i}', 30)}" for i in range(n)] + [f"{passage} {words(f'own{i}', 29)} other" for i in range(0, n, 100)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+        found = {r.doc_id: r.component_id for r in near_copies.near_copies(docs, shingle_words=4).collect()}
+        assert found == {i: i if i < n else 100 * (i - n) for i in range(len(texts))}
+        assert sum(compared) < 2 * len(texts)
+
+
 def test_blocks_compare_all_pairs():
     random.seed(6)
     sets = [np.unique(np.array([random.randrange(60) for _ in range(40)], dtype=np.uint64)) for _ in range(40)]
