@@ -50,8 +50,10 @@ ROUNDS = [_DIAGONAL[:1], _DIAGONAL[1:], [(i, j) for i in range(PAIRS_OF_HASHES)
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 500_000
 PIVOTS = 16
+# Shared keys that are sent to every executor, about 50 bytes each; more of them are merged with the sets' keys.
+BROADCAST_KEYS = 1_000_000
 # Words whose hashes a Python worker remembers, and matrix columns handled at once.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 COLUMNS_AT_ONCE = 4096
 
 _random = np.random.default_rng(8)
@@ -136,7 +138,11 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
 def _shared(keys: DataFrame, *columns: str) -> DataFrame:
     """Links ``(group, lowest)`` between the groups that share a key, each with the lowest one of the key."""
     lowest = keys.groupBy(*columns).agg(F.min("group").alias("lowest"), F.max("group").alias("highest")).where("lowest < highest").drop("highest")
-    return keys.join(written(lowest, "shared-keys"), list(columns)).where("group <> lowest").select("group", "lowest").distinct()
+    lowest = written(lowest, "shared-keys")
+    # Few keys join different groups, and then the keys of all sets needn't move again.
+    if lowest.count() <= BROADCAST_KEYS:
+        lowest = F.broadcast(lowest)
+    return keys.join(lowest, list(columns)).where("group <> lowest").select("group", "lowest").distinct()
 
 
 def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
