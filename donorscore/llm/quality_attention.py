@@ -30,6 +30,7 @@ HELD_OUT_FOLDS = 5
 PASSAGE_WORDS = 128
 HIDDEN, ATTENTION = 24, 16
 STEPS, DOCUMENTS_AT_ONCE, STEP, DECAY = 700, 256, 0.003, 1e-4
+CHARACTERS_AT_ONCE = 1_000_000
 
 # Kinds of bytes; all that are not listed share kind 0. Bytes beyond ASCII are letters of their own kind.
 _KINDS = (
@@ -184,9 +185,9 @@ def score_documents(docs: DataFrame, model: AttentionModel, accepted_score: floa
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        out = []
-        for k in range(0, len(texts), DOCUMENTS_AT_ONCE):
-            out.append(model.scores([encode_passages(text) for text in texts.iloc[k : k + DOCUMENTS_AT_ONCE]]))
+        # Texts are scored together up to a total length, so long ones take no more memory than short ones.
+        part = texts.fillna("").str.len().to_numpy(dtype=np.int64).cumsum() // CHARACTERS_AT_ONCE
+        out = [model.scores([encode_passages(text) for text in some]) for _, some in texts.groupby(part)]
         return pd.Series(np.concatenate(out) if out else np.empty(0))
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= accepted_score).cast("int"))
