@@ -3,11 +3,16 @@
 Each stage takes ``(spark, docs, source_dir)`` and returns the documents that go on, with the same
 columns; the last one returns the packed pieces. Between stages the documents are written to the
 shared work folder, so a stage starts from files and not from all the work before it.
+
+Null and empty texts go through like others: the classifier scores them, exact dedup keeps one. Of rows
+that repeat an id and its text one stays, then the mix may repeat documents. Columns beyond those of the
+documents stay as they are. Empty tables give an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from donorscore.llm.exact_copies import drop_copies
 from donorscore.llm.near_copies import near_copies
@@ -21,7 +26,9 @@ from donorscore.sources.scratch import written
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = fit_quality_model(docs, read_table(spark, source_dir, "labels"))
-    return score_documents(docs, model).where("predicted = 1").select(*docs.columns)
+    # As one struct, the documents keep columns that are named like the score's.
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return score_documents(rows, model).where("predicted = 1").select("document.*")
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
