@@ -177,13 +177,13 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 PAGE_ARCHIVES_SQL = """
 WITH sized AS (
-    SELECT page_id, octet_length(encode(coalesce(html, ''))) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    SELECT page_id, url, octet_length(encode(coalesce(html, ''))) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
     FROM pages
 ), firsts AS (
     SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id FROM sized
 )
 SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN payload_bytes >= 100 AND page_id <> first_id THEN 'revisit' ELSE 'response' END AS record_type,
-       CASE WHEN payload_bytes >= 100 AND page_id <> first_id THEN first_id END AS refers_to
+       CASE WHEN payload_bytes >= 100 AND page_id <> first_id THEN first_id END AS refers_to, url
 FROM firsts
 """

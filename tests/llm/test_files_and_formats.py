@@ -97,8 +97,7 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path, monkeypatch):
 def test_archives_and_url_rules_match_sql(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
     con = duckdb_connection(source_dir)
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    assert diff_rows(warc.page_archives(spark, source_dir).select(*columns), con, warc.PAGE_ARCHIVES_SQL) is None
+    assert diff_rows(warc.page_archives(spark, source_dir), con, warc.PAGE_ARCHIVES_SQL) is None
     ruled = url_rules.page_verdicts(spark, source_dir).where("rule IS NOT NULL")
     assert diff_rows(ruled, con, f"SELECT * FROM ({url_rules.PAGE_VERDICTS_SQL}) WHERE rule IS NOT NULL") is None
 
