@@ -12,6 +12,7 @@ from donorscore.functions.text import equals_text
 from donorscore.operators import segments
 from donorscore.operators.components import connected_components
 from donorscore.operators.joins import left_lookup
+from donorscore.sources.scratch import written
 
 HISTORY_YEARS = 6
 
@@ -76,7 +77,8 @@ def duplicate_households(accounts: DataFrame, contacts: DataFrame, cfg: ScoreCon
     held = held.join(eligible, "account_id", "left_semi").distinct()
     lowest = held.groupBy("email").agg(F.min("account_id").alias("lowest"), F.max("account_id").alias("highest"))
     shared = lowest.where("lowest < highest").select("email", "lowest")
-    links = held.join(shared, "email").where("account_id <> lowest").select("account_id", "lowest").distinct()
+    # Written, the addresses meet their holders straight from a shuffle, so Spark can split one that very many share.
+    links = held.join(written(shared, "shared-emails"), "email").where("account_id <> lowest").select("account_id", "lowest").distinct()
     return connected_components(links).select(F.col("node").alias("account_id"), F.col("component").alias("group_id"))
 
 

@@ -76,10 +76,24 @@ def read_stream(spark: SparkSession, path: str, source_name: str, max_files_per_
     return reader.parquet(stream_glob(path))
 
 
-def _seen_files(spark: SparkSession, state_dir: str) -> DataFrame:
+def _read_state(spark: SparkSession, path: str, schema: str, nested: bool = False) -> DataFrame:
+    """What the batches have written to ``path``; no rows before the first one."""
     try:
-        return spark.read.schema(_FILES).parquet(f"{state_dir}/files")
-    except AnalysisException:  # the first run
+        return spark.read.schema(schema).option("recursiveFileLookup", nested).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _arrived_files(spark: SparkSession, source: str) -> DataFrame:
+    """The files at ``source``; none while nothing has arrived yet."""
+    try:
+        # Without its content column, this format lists files and reads none.
+        return spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], _FILES)
 
 
@@ -88,9 +102,8 @@ def run_to_end(
 ) -> None:
     """Process everything that has arrived at ``source``, then stop; progress is kept under ``state_dir``."""
     spark = updates.sparkSession
-    # Without its content column, this format lists files and reads none.
-    arrived = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
-    seen = _seen_files(spark, state_dir)
+    arrived = _arrived_files(spark, source)
+    seen = _read_state(spark, f"{state_dir}/files", _FILES)
     before = seen.select("path", F.struct("modificationTime", "length").alias("before"))
     replaced = arrived.join(before, "path").where(F.struct("modificationTime", "length") != F.col("before")).first()
     if replaced:
@@ -103,7 +116,9 @@ def run_to_end(
         .start()
         .awaitTermination()
     )
-    arrived.join(seen, "path", "left_anti").write.mode("append").parquet(f"{state_dir}/files")
+    new = arrived.join(seen, "path", "left_anti")
+    if not new.isEmpty():
+        new.write.mode("append").parquet(f"{state_dir}/files")
 
 
 # Gift signals ---------------------------------------------------------------------------------
@@ -119,7 +134,7 @@ def gift_signal_updates(opportunities: DataFrame, cfg: ScoreConfig = DEFAULT_CON
 
 def current_gift_signals(spark: SparkSession, state_dir: str, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """The gift signals as of the last processed batch: ``(account_id, 3 points)``, 0 when absent."""
-    facts = spark.read.schema(_GIFT_FACTS).parquet(f"{state_dir}/updates")
+    facts = _read_state(spark, f"{state_dir}/updates", _GIFT_FACTS)
     earned = [F.max(F.col("signal") == c) for c in signals.GIFT_SIGNALS]
     points = [F.when(e, F.lit(getattr(cfg, c))).otherwise(0).cast("int").alias(c) for c, e in zip(signals.GIFT_SIGNALS, earned, strict=True)]
     return facts.groupBy("account_id").agg(*points)
@@ -165,14 +180,14 @@ def arrived_survey_points(spark: SparkSession, state_dir: str, cfg: ScoreConfig
 
     An answer counts for the account its contact had when the answer arrived.
     """
-    return _first_answer_points(spark.read.schema(_ACCOUNT_ANSWERS).parquet(f"{state_dir}/updates"), cfg)
+    return _first_answer_points(_read_state(spark, f"{state_dir}/updates", _ACCOUNT_ANSWERS), cfg)
 
 
 def current_survey_points(
     spark: SparkSession, state_dir: str, contacts: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """``(account_id, points)`` as of the last processed batch and by the accounts that ``contacts`` names now."""
-    answers = spark.read.schema(_ANSWER_FACTS).option("recursiveFileLookup", True).parquet(f"{state_dir}/answers")
+    answers = _read_state(spark, f"{state_dir}/answers", _ANSWER_FACTS, nested=True)
     return _first_answer_points(_with_accounts(answers, contacts), cfg)
 
 
