@@ -36,8 +36,9 @@ PIECES = 4
 
 def lower_ascii(text: Column) -> Column:
     """The text with only A-Z in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
+    # Where every character is one byte, nothing but A-Z changes anyway, and lower() is much faster.
+    only_ascii = F.length(text) == F.octet_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def with_slips(word: Column, doc_id: Column, every: int) -> Column:
