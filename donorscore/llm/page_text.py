@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorscore.llm.tables import read_table
+from donorscore.sources.scratch import written
 
 # Comments, elements whose content is no markup, declarations, and tags with their attributes.
 _MARKUP = re.compile(
@@ -183,6 +184,8 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     winners = (
         votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes")).groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
     )
+    # Once written, their size is known: Spark leaves the pages where they are if it is small, and splits large hosts if not.
+    winners = written(winners, "host-paths")
     rest = [F.col(c) for c in pages.columns if c not in (html_column, "text")]
     rows = pages.select(host.alias("host"), F.struct(*rest).alias("row"), F.col(html_column).alias("html"))
     read_again = rows.join(winners, "host", "left").select("row", read("html", "path").alias("text"))
