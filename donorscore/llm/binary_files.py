@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def write_binary_files(chunks: DataFrame, path: str, chunks_per_file: int = 0) -> None:
     """Write the one binary column of ``chunks`` to files under ``path``, in the order of the rows.
 
-    Every chunk must end in a zero byte. The files of the partitions sort by name in partition
+    Every chunk must end in a zero byte. The numbers in the files' names follow the partition
     order; a new file begins after ``chunks_per_file`` chunks, if given.
     """
     (name,) = chunks.columns

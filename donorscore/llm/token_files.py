@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -194,7 +194,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     files = read_binary_files(spark, path)
     # One row per file, and files are large: this window stays small.
-    in_order = W.orderBy("path").rowsBetween(W.unboundedPreceding, -1)
+    in_order = W.orderBy(*file_order("path")).rowsBetween(W.unboundedPreceding, -1)
     starts = files.mapInPandas(sizes, "path string, tokens bigint").select(
         "path", F.coalesce(F.sum("tokens").over(in_order), F.lit(0)).alias("file_start")
     )
@@ -203,6 +203,11 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     return rows.join(starts, "path").select("doc_id", start, "n_tokens", "ids_crc32", *["token_ids"] * with_ids)
 
 
+def file_order(path: str) -> list[Column]:
+    """What Spark's files sort by: the numbers of partition and file, which outgrow their leading zeros."""
+    return [F.regexp_extract(path, number, 1).try_cast("bigint") for number in (r"/part-(\d+)[^/]*$", r"-c(\d+)\.[^/]*$")]
+
+
 def count_tokens(content: bytes) -> int:
     """Number of token ids in a file, from the heads and block widths alone."""
     at = total = 0

@@ -67,14 +67,17 @@ class TextEncoder:
     """Encodes texts with a tokenizer that cuts at white space.
 
     Two kinds are told apart by a trial: tokenizers that drop spaces, and those that join a space to
-    the word behind it. Special-token strings inside a text are ordinary text.
+    the word behind it. Special-token strings inside a text give the ids of these tokens, as the library
+    has it by default; with ``special_as_text`` they are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole_tokens = [token.content for token in added if not (special_as_text and token.special)]
         self.plain = _Remembered(self._word)
         self.spaced = _Remembered(lambda word: self._word(word, " "))
         self.drops_spaces = self._encode(" a") == self._encode("a")
@@ -82,6 +85,9 @@ class TextEncoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text``, each as a little-endian unsigned 32-bit integer."""
+        # Such a token may take white space along, so these few texts are encoded in one go.
+        if any(token in text for token in self.whole_tokens):
+            return self._encode(text)
         if self.drops_spaces:
             return b"".join(map(self.plain.__getitem__, text.replace("\n", " ").split(" ")))
         words = text.split()

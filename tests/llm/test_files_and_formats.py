@@ -21,9 +21,7 @@ TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 @lru_cache
 def library_tokenizer(name):
-    tokenizer = Tokenizer.from_file(tokens.tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokens.tokenizer_path(name))
 
 
 def plain_ids(name, text, end=None):
@@ -31,6 +29,12 @@ def plain_ids(name, text, end=None):
     return array.array("I", tokenizer.encode(text or "", add_special_tokens=False).ids + [end] * (end is not None)).tobytes()
 
 
+def test_files_sort_by_number(spark):
+    names = ["/a/part-00009-x-c001.txt", "/a/part-00009-x-c1000.txt", "/a/part-99999-x-c000.txt", "/a/part-100000-x-c000.txt"]
+    files = spark.createDataFrame([(name,) for name in reversed(names)], "path string")
+    assert [r.path for r in files.orderBy(*token_files.file_order("path")).collect()] == names
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_encoder_equals_encoding_in_one_go(spark, sf0001, name):
     encode = tokens.TextEncoder(tokens.read_tokenizer(tokens.tokenizer_path(name)))
