@@ -101,11 +101,14 @@ def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column:
         .agg(F.sum("words").alias("words")),
         "text-lines",
     )
-    frequent = (
+    # Spark can split a line that very many texts carry over tasks only if neither side of the join was grouped
+    # just before it, so the grouped side is written first, here and below.
+    frequent = written(
         text_lines.groupBy("host_key", "line_hash")
         .agg(F.count(F.lit(1)).alias("line_texts"))
         .where(F.col("line_texts") >= MIN_LINE_DOCUMENTS)
-        .select("host_key", "line_hash")
+        .select("host_key", "line_hash"),
+        "frequent-lines",
     )
     return (
         text_lines.join(frequent, ["host_key", "line_hash"])
@@ -124,10 +127,11 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", host_column: str
     )
     # Like the removed words, a text's words are added up over its copies.
     words = measured.groupBy("text_key", "host_key").agg(F.sum("n_words").alias("all_words"))
-    shares = (
+    shares = written(
         boilerplate_lines(docs, host_column, text_column)
         .join(words, ["text_key", "host_key"])
-        .select("text_key", "host_key", (F.col("removed_words") / F.col("all_words")).alias("removed_share"))
+        .select("text_key", "host_key", (F.col("removed_words") / F.col("all_words")).alias("removed_share")),
+        "removed-shares",
     )
     return (
         measured.join(shares, ["text_key", "host_key"], "left")
@@ -139,14 +143,17 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", host_column: str
 
 def remove_boilerplate(docs: DataFrame, host_column: str = "source", text_column: str = "text") -> DataFrame:
     """The documents with the boilerplate lines of their host taken out of the text."""
-    found = boilerplate_lines(docs, host_column, text_column).select("text_key", "host_key", "line_hashes")
-    kept_lines = F.filter(F.split(text_column, "\n"), lambda line: ~F.array_contains("line_hashes", _line_hash(line)))
-    cleaned = F.when(F.col("line_hashes").isNull(), F.col(text_column)).otherwise(F.array_join(kept_lines, "\n"))
+    found = written(
+        boilerplate_lines(docs, host_column, text_column).select("text_key", "host_key", "line_hashes"), "boilerplate"
+    )
+    # As one struct, the documents keep columns that are named like the keys.
+    text = F.col("document")[text_column]
+    kept_lines = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("line_hashes", _line_hash(line)))
+    cleaned = F.when(F.col("line_hashes").isNull(), text).otherwise(F.array_join(kept_lines, "\n"))
     return (
-        docs.withColumns({"host_key": _host_key(host_column), "text_key": _text_key(text_column)})
+        docs.select(F.struct("*").alias("document"), _host_key(host_column), _text_key(text_column))
         .join(found, ["text_key", "host_key"], "left")
-        .withColumn(text_column, cleaned)
-        .select(*docs.columns)
+        .select(*[(cleaned if name == text_column else F.col("document")[name]).alias(name) for name in docs.columns])
     )
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import array
+import base64
 import fnmatch
+import hashlib
 import random
 import re
 from functools import lru_cache
@@ -127,6 +129,39 @@ def test_archive_round_trip_and_damage(spark, tmp_path):
         list(warc.read_records(warc.encode_record(headers, b"abc")[:-9]))
 
 
+def test_archives_end_at_a_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(warc, "CHUNKS_PER_FILE", 3)
+    random.seed(8)
+    html = ["".join(random.choices("abcdefgh", k=random.randrange(3000))) for _ in range(60)] + ["".join(random.choices("abcdefgh", k=30_000))]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)], "page_id bigint, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "warc"))
+    sizes = sorted(f.stat().st_size for f in (tmp_path / "warc").glob("part-*"))
+    assert len(sizes) > 5 and sizes[-2] <= 3 * 2000
+    found = {r.record_id: r.payload.decode() for r in warc.read_archives(spark, str(tmp_path / "warc")).collect()}
+    assert found == {f"<urn:page:{i}>": h for i, h in enumerate(html)}
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Records as crawlers write them, made up for the test."""
+    page, http = b"<p>hello</p>", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()
+    response = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response", "WARC-Target-URI": "http://a/"}
+    records = [
+        warc.encode_record({"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}, b"software: x"),
+        warc.encode_record(response | {"WARC-Payload-Digest": sha1}, http + page),
+        warc.encode_record(response, http + page),
+        warc.encode_record({"WARC-Type": "revisit", "WARC-Payload-Digest": sha1}, http),
+    ]
+    (tmp_path / "part-0.warc.gz").write_bytes(b"".join(records))
+    found = warc.read_archives(spark, str(tmp_path)).select("record_type", "url", "payload_bytes", "payload_digest", "payload").collect()
+    assert [tuple(r) for r in found] == [
+        ("warcinfo", None, 11, None, b"software: x"), ("response", "http://a/", 12, sha1, page), ("response", "http://a/", 12, None, page), ("revisit", None, None, sha1, None),
+    ]
+    with pytest.raises(ValueError, match="digest"):
+        list(warc.read_records(warc.encode_record(response | {"WARC-Payload-Digest": sha1}, http + page + b"x")))
+
+
 def test_wildcards_match_like_fnmatch():
     random.seed(4)
     patterns = ["".join(random.choices("ab*", k=random.randrange(9))) for _ in range(60)]
