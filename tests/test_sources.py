@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import glob
 import re
+import shutil
 import uuid
 from dataclasses import replace
 from datetime import date
@@ -39,6 +40,29 @@ def test_missing_column_stops_the_read(spark, tmp_path):
         read_source(spark, str(tmp_path), "accounts")
 
 
+@pytest.mark.parametrize("source, column", [("accounts", "years_donated"), ("accounts", "gifts_y2"), ("accounts", "last_gift_date"), ("opportunities", "amount"), ("opportunities", None)])
+@pytest.mark.parametrize("lacking", ["a", "b"])
+def test_column_missing_in_one_file_stops_the_read(spark, tmp_path, source, column, lacking):
+    df = frame(spark, source, [{}, {}])
+    column = column or next(f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp")
+    table = tmp_path / f"{source}.parquet"
+    table.mkdir()
+    for name in ("a", "b"):
+        df.coalesce(1).write.parquet(f"{tmp_path}/full-{name}")
+        df.drop(column).coalesce(1).write.parquet(f"{tmp_path}/less-{name}")
+        (part,) = glob.glob(f"{tmp_path}/{'less' if name == lacking else 'full'}-{name}/part-*")
+        shutil.copy(part, table / f"{name}.parquet")
+    with pytest.raises(SchemaMismatchError, match=f"missing column {column}"):
+        read_source(spark, str(tmp_path), source)
+
+
+def test_tables_of_several_files_are_read_whole(spark, sf001, tmp_path):
+    for name in schemas.SOURCES:
+        df = read_source(spark, sf001, name)
+        df.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+        assert read_source(spark, str(tmp_path), name).count() == df.count()
+
+
 def test_retyped_column_stops_the_read(spark, tmp_path):
     df = frame(spark, "accounts", [{"account_id": "A1"}]).withColumn("consecutive_years", F.lit("7"))
     _write_accounts(spark, tmp_path, df)
