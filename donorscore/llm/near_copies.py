@@ -196,7 +196,8 @@ def _compared(docs: DataFrame, members: DataFrame, size: int, similar_percent: i
     """Links ``(doc_id, other)`` that connect what full shingle sets connect inside each ``meeting``.
 
     ``members`` has ``doc_id, meeting, group, pivot, home``. Documents of a group with pivots also give a row
-    ``(doc_id, group, first)`` with their first shingles, in the meeting that is their ``home``.
+    ``(doc_id, group, first, text)`` with their first shingles, in the meeting that is their ``home``. The text
+    is for comparing them further, without going through all documents again.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,12 +205,12 @@ def _compared(docs: DataFrame, members: DataFrame, size: int, similar_percent: i
 
         def found() -> pd.DataFrame:
             joined = linked_sets(sets, similar_percent)
-            out = [(rows[k].doc_id, rows[f].doc_id, None, None) for k, f in enumerate(joined) if f != k]
+            out = [(rows[k].doc_id, rows[f].doc_id, None, None, None) for k, f in enumerate(joined) if f != k]
             if rows[0].pivot is not None:
                 pivots = [own for row, own in zip(rows, sets, strict=True) if row.pivot]
                 first = _first_shingles(sets, pivots, similar_percent)
-                out += [(row.doc_id, None, row.group, own.view(np.int64)) for row, own in zip(rows, first, strict=True) if row.home]
-            return pd.DataFrame(out, columns=["doc_id", "other", "group", "first"], dtype="object")
+                out += [(row.doc_id, None, row.group, own.view(np.int64), row.text) for row, own in zip(rows, first, strict=True) if row.home]
+            return pd.DataFrame(out, columns=["doc_id", "other", "group", "first", "text"], dtype="object")
 
         for batch in batches:
             for row in batch.itertuples(index=False):
@@ -218,7 +219,7 @@ def _compared(docs: DataFrame, members: DataFrame, size: int, similar_percent: i
                         yield found()
                     meeting, rows, sets = row.meeting, [], []
                 sets.append(shingles(row.text, size))
-                rows.append(row._replace(text=None))
+                rows.append(row if row.home and row.pivot is not None else row._replace(text=None))
         if rows:
             yield found()
 
@@ -229,7 +230,7 @@ def _compared(docs: DataFrame, members: DataFrame, size: int, similar_percent: i
         .repartition("meeting")
         .sortWithinPartitions("meeting")
         .select(F.col("doc_id").cast("string"), "text", "meeting", F.col("group").cast("string"), "pivot", "home")
-        .mapInPandas(compare, "doc_id string, other string, group string, first array<bigint>")
+        .mapInPandas(compare, "doc_id string, other string, group string, first array<bigint>, text string")
         .withColumns({name: F.col(name).cast(id_type) for name in ("doc_id", "other", "group")})
     )
     return written(found, "compared")
@@ -299,9 +300,10 @@ def _confirmed(docs: DataFrame, groups: DataFrame, size: int, similar_percent: i
     """Links ``(doc_id, other)`` that connect what full shingle sets connect inside each candidate group."""
     found = _compared(docs, _first_meetings(groups), size, similar_percent)
     links = found.where("other IS NOT NULL").select("doc_id", "other")
-    if found.where("first IS NOT NULL").isEmpty():
+    large = found.where("first IS NOT NULL").select("doc_id", "text")
+    if large.isEmpty():
         return links
-    return links.union(_compared(docs, _further_meetings(groups, found), size, similar_percent).select("doc_id", "other"))
+    return links.union(_compared(large, _further_meetings(groups, found), size, similar_percent).select("doc_id", "other"))
 
 
 def near_copies(
