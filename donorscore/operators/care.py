@@ -82,6 +82,19 @@ def duplicate_households(accounts: DataFrame, contacts: DataFrame, cfg: ScoreCon
     return connected_components(links).select(F.col("node").alias("account_id"), F.col("component").alias("group_id"))
 
 
+def years_text(years: Column) -> Column:
+    """The years of an array in four digits each, joined by ``;``."""
+    return F.array_join(F.transform(years, lambda year: F.lpad(year.cast("string"), 4, "0")), ";")
+
+
+def unbroken_years(years: Column, current_year: Column) -> Column:
+    """How many of the ascending ``years`` follow on each other up to this year, or up to last year if this one is missing."""
+    end = F.when(F.array_contains(years, current_year), current_year).otherwise(current_year - 1)
+    # A year belongs to the run if it is as far back as its place in the list.
+    recent = F.reverse(F.filter(years, lambda year: year <= end))
+    return F.size(F.filter(recent, lambda year, place: year == end - place))
+
+
 def giving_history(opportunities: DataFrame, current_year: int, won_stage: str = "Closed Won") -> DataFrame:
     """Per account, its giving history from the gifts themselves, as the account row should hold it.
 
@@ -103,11 +116,8 @@ def giving_history(opportunities: DataFrame, current_year: int, won_stage: str =
         *counts,
         F.array_sort(F.collect_list("year")).alias("years"),
     )
-    # The run ends this year or last year; a year belongs to it if it is as far back as its place in the list.
-    end = F.when(F.array_contains("years", current_year), current_year).otherwise(current_year - 1)
-    recent = F.reverse(F.filter("years", lambda year: year <= end))
     return history.select(
         "account_id", "first_gift_date", "last_gift_date", "gift_count", *[f"gifts_y{k}" for k in range(HISTORY_YEARS)],
-        F.array_join(F.transform("years", lambda year: F.lpad(year.cast("string"), 4, "0")), ";").alias("years_donated"),
-        F.size(F.filter(recent, lambda year, place: year == end - place)).alias("consecutive_years"),
+        years_text(F.col("years")).alias("years_donated"),
+        unbroken_years(F.col("years"), F.lit(current_year)).alias("consecutive_years"),
     )

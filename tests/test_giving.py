@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from donorscore.operators import changes, giving, scorecard
+from donorscore.operators import backtest, changes, giving, scorecard
 from donorscore.sources.tables import read_sources
 from sample_sources import frame
 
@@ -57,6 +57,24 @@ def test_gifts_of_households(spark):
     assert [tuple(r) for r in giving.household_gifts(accounts, frame(spark, "opportunities", gifts), 2026).collect()] == [("A1", 2020, 0)]
 
 
+def test_backtest_counts_planned_gifts_of_the_following_years(spark):
+    household = {"account_type": "Household", "billing_country_code": "US"}
+    gift = lambda n, account, year, **more: {
+        "opportunity_id": f"{account}{n}", "account_id": account, "stage": "Closed Won", "close_date": date(year, 12, 31),
+        "created_at": datetime(year, 12, 31, 23, tzinfo=timezone.utc),
+    } | more
+    planned = {"stage": "Withdrawn", "gift_type": "planned gift ", "amount": Decimal(1)}
+    rows = [gift(y, "A", y) for y in range(2004, 2013)] + [gift("p", "A", 2015, **planned)]
+    rows += [gift(1, "B", 2013, gift_type="Stock Gift"), gift("p", "B", 2017, **planned), gift(1, "C", 2012), gift(1, "D", 2012)]
+    accounts = frame(spark, "accounts", [{"account_id": a} | household for a in "ABC"] + [{"account_id": "D"}])
+    found = backtest.score_backtest(accounts, frame(spark, "opportunities", rows + rows), 2012, 2015)
+    # A: nine years in a row from 2004 on (15 + 5 + 5 + 10), no run from 2014 on; planned in 2015. B: stock from 2013 on.
+    assert {tuple(r) for r in found.collect()} == {
+        (2012, 35, 1, 1), (2012, 0, 1, 0), (2013, 35, 1, 1), (2013, 7, 1, 0), (2013, 0, 1, 0),
+        (2014, 20, 1, 1), (2014, 7, 1, 1), (2014, 0, 1, 0), (2015, 7, 1, 1), (2015, 0, 1, 0),
+    }
+
+
 def test_partial_rescoring_equals_a_full_run(spark, sf0001):
     current = read_sources(spark, sf0001)
     some = lambda column, parts: F.pmod(F.xxhash64(column), F.lit(parts)) == 0
