@@ -100,14 +100,22 @@ def _arrived_files(spark: SparkSession, source: str) -> DataFrame:
 def run_to_end(
     updates: DataFrame, source: str, state_dir: str, write: Callable[[DataFrame, int], None]
 ) -> None:
-    """Process everything that has arrived at ``source``, then stop; progress is kept under ``state_dir``."""
+    """Process everything that has arrived at ``source``, then stop; progress is kept under ``state_dir``.
+
+    The list of arrived files is compared once with that of the files already read, which shows replaced and new
+    ones. Without new files, no stream is started.
+    """
     spark = updates.sparkSession
-    arrived = _arrived_files(spark, source)
-    seen = _read_state(spark, f"{state_dir}/files", _FILES)
-    before = seen.select("path", F.struct("modificationTime", "length").alias("before"))
-    replaced = arrived.join(before, "path").where(F.struct("modificationTime", "length") != F.col("before")).first()
-    if replaced:
-        raise ReplacedFileError(f"{replaced.path} was replaced after the stream had read it")
+    listed = F.struct("modificationTime", "length")
+    before = _read_state(spark, f"{state_dir}/files", _FILES).select("path", listed.alias("before"))
+    arrived = _arrived_files(spark, source).join(before, "path", "left")
+    changes = arrived.agg(
+        F.min(F.when(listed != F.col("before"), F.col("path"))).alias("replaced"), F.count_if(F.col("before").isNull()).alias("new")
+    ).first()
+    if changes.replaced:
+        raise ReplacedFileError(f"{changes.replaced} was replaced after the stream had read it")
+    if not changes.new:
+        return
     (
         updates.writeStream.outputMode("append")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -116,9 +124,8 @@ def run_to_end(
         .start()
         .awaitTermination()
     )
-    new = arrived.join(seen, "path", "left_anti")
-    if not new.isEmpty():
-        new.write.mode("append").parquet(f"{state_dir}/files")
+    # Written last, so a run that was stopped in between finds its files new again and resumes the stream.
+    arrived.where("before IS NULL").drop("before").write.mode("append").parquet(f"{state_dir}/files")
 
 
 # Gift signals ---------------------------------------------------------------------------------
