@@ -48,50 +48,53 @@ def lapse_risk(gifts: DataFrame, current_year: int) -> DataFrame:
     )
 
 
-def _best_split(totals: Column) -> Column:
-    """Where an array of whole numbers is best cut in two: ``years_before``, ``sum_before``, and ``gain`` 0 if all are equal.
-
-    The cut with the least squared differences from the means of both sides has the largest
-    ``(sum_before * n_after - sum_after * n_before)^2 / (n_before * n_after)``. Running sums give it in one
-    pass, and fractions are compared as whole numbers, so equal cuts are equal and the earliest stays.
-    """
-    whole = lambda column: column.cast(_WHOLE)
-    n = F.size(totals)
-    total = F.aggregate(totals, F.lit(0).cast(_WHOLE), lambda done, x: whole(done + x))
-
-    def step(best: Column, i: Column) -> Column:
-        before = whole(best["running"] + F.get(totals, i - 1))
-        difference = whole(before * (n - i) - (total - before) * i)
-        gain, parts = whole(difference * difference), i * (n - i)
-        better = whole(gain * best["parts"]) > whole(best["gain"] * parts)
-        pick = lambda new, name: F.when(better, new).otherwise(best[name]).alias(name)
-        return F.struct(before.alias("running"), pick(gain, "gain"), pick(parts, "parts"), pick(i, "years_before"), pick(before, "sum_before"))
-
-    zero = F.lit(0).cast(_WHOLE)
-    start = F.struct(zero.alias("running"), zero.alias("gain"), F.lit(1).alias("parts"), F.lit(0).alias("years_before"), zero.alias("sum_before"))
-    return F.aggregate(F.sequence(F.lit(1), n - 1), start, step)
-
-
 def giving_shifts(gifts: DataFrame, current_year: int) -> DataFrame:
     """``account_id, shift_year, yearly_before, yearly_after``: the year from which a household gave differently.
 
     Years without a gift count as 0. Households that gave for the first time this year, or the same every
     year, have no such year.
+
+    The cut with the least squared differences from the means of both sides has the largest
+    ``(sum_before * n - total * n_before)^2 / (n_before * n_after)``. Along years without a gift this has no
+    peak, so only the years with a gift and those right after one are tried.
     """
     yearly = gifts.groupBy("account_id", "year").agg((F.sum("amount") * 100).cast(_WHOLE).alias("cents"))
-    # One entry per calendar year at most.
-    by_year = yearly.groupBy("account_id").agg(
-        F.min("year").alias("first_year"), F.map_from_entries(F.collect_list(F.struct("year", "cents"))).alias("cents")
+    # A household has one row per calendar year at most.
+    household = Window.partitionBy("account_id")
+    sums = yearly.select(
+        "account_id", "year", "cents",
+        F.sum("cents").over(household.orderBy("year")).cast(_WHOLE).alias("so_far"),
+        F.sum("cents").over(household).cast(_WHOLE).alias("total"),
+        F.min("year").over(household).alias("first_year"),
     )
-    years = F.sequence("first_year", F.lit(current_year))
-    totals = F.transform(years, lambda year: F.coalesce(F.try_element_at("cents", year), F.lit(0).cast(_WHOLE)))
-    split = by_year.where(F.col("first_year") < current_year).select("account_id", "first_year", totals.alias("totals"))
-    split = split.withColumn("best", _best_split(F.col("totals"))).where("best.gain > 0")
-    total = F.aggregate("totals", F.lit(0).cast(_WHOLE), lambda done, x: (done + x).cast(_WHOLE))
+    at_gift = F.struct(F.col("year").alias("shift_year"), (F.col("so_far") - F.col("cents")).cast(_WHOLE).alias("sum_before"))
+    after_gift = F.struct((F.col("year") + 1).alias("shift_year"), F.col("so_far").alias("sum_before"))
+    cuts = sums.select("account_id", "total", "first_year", F.inline(F.array(at_gift, after_gift)))
+    cuts = cuts.where((F.col("shift_year") > F.col("first_year")) & (F.col("shift_year") <= current_year)).select(
+        "account_id", "total", "shift_year", "sum_before",
+        (F.col("shift_year") - F.col("first_year")).cast("long").alias("n_before"),
+        (F.lit(current_year + 1) - F.col("shift_year")).cast("long").alias("n_after"),
+    )
+    difference = F.col("sum_before") * F.col("n_after") - (F.col("total") - F.col("sum_before")) * F.col("n_before")
+    cuts = cuts.withColumn("difference", difference.cast(_WHOLE)).where("difference <> 0")
+    best = cuts.groupBy("account_id").agg(
+        F.max(F.struct(*_fraction(F.col("difference"), F.col("n_before") * F.col("n_after")), (-F.col("shift_year")).alias("earliest"), "sum_before", "total", "n_before", "n_after")).alias("best")
+    ).select("account_id", "best.*")
     mean = lambda cents, n: cents.cast("double") / (100 * n)
-    return split.select(
+    return best.select(
         "account_id",
-        (F.col("first_year") + F.col("best.years_before")).alias("shift_year"),
-        mean(F.col("best.sum_before"), F.col("best.years_before")).alias("yearly_before"),
-        mean(total - F.col("best.sum_before"), F.size("totals") - F.col("best.years_before")).alias("yearly_after"),
+        (-F.col("earliest")).alias("shift_year"),
+        mean(F.col("sum_before"), F.col("n_before")).alias("yearly_before"),
+        mean(F.col("total") - F.col("sum_before"), F.col("n_after")).alias("yearly_after"),
     )
+
+
+def _fraction(root: Column, parts: Column) -> list[Column]:
+    """``root^2 / parts`` as two whole numbers that sort like the exact fraction, so equal cuts are equal.
+
+    Fractions with parts up to ``p`` differ by ``1 / p^2`` at least, and no household has more than ``2^20`` parts
+    (2,048 years).
+    """
+    square = (root * root).cast(_WHOLE)
+    rest = (square % parts).cast(_WHOLE)
+    return [((square - rest) / parts).cast(_WHOLE).alias("gain"), F.floor(rest * F.lit(2**40) / parts).cast(_WHOLE).alias("gain_rest")]

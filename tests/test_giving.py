@@ -50,6 +50,15 @@ def test_giving_shifts_equal_trying_every_year(spark):
     assert all(found[a] == pytest.approx(expected[a]) for a in expected)
 
 
+def test_giving_shifts_take_one_pass_over_the_years(spark):
+    """A loop over a household's years inside another one takes minutes for some thousand households."""
+    gifts = spark.createDataFrame([("A", 1990, Decimal(5)), ("A", 2020, Decimal(9))], "account_id string, year int, amount decimal(18,2)")
+    shifts = giving.giving_shifts(gifts, 2026)
+    assert "lambda" not in shifts._jdf.queryExecution().optimizedPlan().toString()
+    # 5, then 29 years of 0, 9, and six years of 0.
+    assert [tuple(r) for r in shifts.collect()] == [("A", *best_shift([5] + [0] * 29 + [9] + [0] * 6, 1990))]
+
+
 def test_gifts_of_households(spark):
     accounts = frame(spark, "accounts", [{"account_id": "A1", "account_type": "household ", "billing_country_code": "ca"}, {"account_id": "A2"}])
     gift = {"opportunity_id": "O1", "account_id": "A1", "stage": "closed won ", "close_date": date(2020, 1, 1), "amount": None}
