@@ -141,12 +141,12 @@ def write_token_files(
     """Write all documents as token files under ``path``, in ascending id order across the files."""
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = text_encoder(tokenizer_json), id_bytes([end_id])
+        encoder, end = text_encoder(tokenizer_json), id_bytes([end_id])
         ids, tokens, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text_ids in zip(batch["doc_id"], encoder.encode_all(batch["text"].tolist()), strict=True):
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
-                tokens.append(encode(text) + end)
+                tokens.append(text_ids + end)
                 size += len(tokens[-1]) // 4
                 if size >= SEGMENT_TOKENS:
                     yield pd.DataFrame({"segment": [encode_segment(ids, tokens)]})

@@ -87,6 +87,24 @@ def test_blocks_round_trip():
         assert (token_files.decode_blocks(memoryview(data), blocks, exceptions, n) == ids).all()
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_texts_encoded_together_equal_each_in_one_go(name, monkeypatch):
+    monkeypatch.setattr(tokens, "CHARACTERS_AT_ONCE", 60)
+    monkeypatch.setattr(tokens, "WORDS_AT_ONCE", 3)
+    made_up = ["one two, three.\nfour 5.  six", "été, Straße. x×. y.,\nz. a b c.", "a, b. 7, don't. !?. <|endoftext|> end", "tab\there\u00a0it", "слово. 文字, \u0120x."]
+    texts = [*ODD_TEXTS, *made_up, *made_up[::-1]]
+    encode = tokens.TextEncoder(tokens.read_tokenizer(tokens.tokenizer_path(name)))
+    assert list(encode.encode_all([text or "" for text in texts])) == [plain_ids(name, text) for text in texts]
+
+
+def test_new_words_take_no_call_each(monkeypatch):
+    encode = tokens.TextEncoder(tokens.read_tokenizer(tokens.tokenizer_path("byte_bpe_50k.json")))
+    alone = []
+    monkeypatch.setattr(encode.spaced, "compute", alone.append)
+    text = "first " + " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)} {i}" for i in range(500))
+    assert list(encode.encode_all([text])) == [plain_ids("byte_bpe_50k.json", text)] and not alone
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 50)
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(None, "no id")], "doc_id bigint, text string"))
